@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from tickerflow.functions import pct_change, trade_year
 
 
+# Closes are summed as decimals: the sum of many prices is then exact and the same in any
+# order, so daily totals and their means do not change with partitioning or reruns.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact(column: str | Column) -> Column:
+    """The column as a decimal wide enough to sum prices exactly."""
+    c = F.col(column) if isinstance(column, str) else column
+    return c.cast(EXACT_SUM_TYPE)
+
+
 def _optional(df: DataFrame, aggs: list[tuple[str, Column]]) -> list[Column]:
     """The aggregates whose input column is present in ``df``."""
     return [agg for column, agg in aggs if column in df.columns]
@@ -24,13 +35,13 @@ def _optional(df: DataFrame, aggs: list[tuple[str, Column]]) -> list[Column]:
 def daily_bars(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Fold the rows of each key and date into one bar.
 
-    Columns: keys, ``date``, ``n_rows``, ``close_sum``, ``close_min``, ``close_max`` and, when
-    the input has them, ``low_min``, ``high_max``, ``volume_sum``, ``volume_n``. Re-sent rows
-    are counted, so sums and counts over bars equal those over rows.
+    Columns: keys, ``date``, ``n_rows``, ``close_sum`` (an exact decimal), ``close_min``,
+    ``close_max`` and, when the input has them, ``low_min``, ``high_max``, ``volume_sum``,
+    ``volume_n``. Re-sent rows are counted, so sums and counts over bars equal those over rows.
     """
     return prices.groupBy(*keys, "date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum("close").alias("close_sum"),
+        F.sum(exact("close")).alias("close_sum"),
         F.min("close").alias("close_min"),
         F.max("close").alias("close_max"),
         *_optional(
@@ -143,12 +154,15 @@ def date_bounds(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFra
 
 
 def daily_close_total(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum of closes and number of rows per group and date (``close_total``, ``n_rows``)."""
-    return df.groupBy(*keys, "date").agg(F.sum("close").alias("close_total"), F.count(F.lit(1)).alias("n_rows"))
+    """Exact sum of closes and number of rows per group and date (``close_total``, ``n_rows``)."""
+    return df.groupBy(*keys, "date").agg(F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def mean_daily_close(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and year, the mean over dates of the daily close totals (and the date count)."""
+    """Per group and year, the mean over dates of the daily close totals (and the date count).
+
+    The totals are added exactly and rounded to a double once, before the division.
+    """
     return with_year(daily).groupBy(*keys, "year").agg(
-        F.count(F.lit(1)).alias("n_dates"), F.avg("close_total").alias("avg_daily_close")
-    )
+        F.count(F.lit(1)).alias("n_dates"), F.sum(exact("close_total")).alias("_total")
+    ).select(*keys, "year", "n_dates", (F.col("_total").cast("double") / F.col("n_dates")).alias("avg_daily_close"))

@@ -96,14 +96,15 @@ def group_daily_close(
 ) -> DataFrame:
     """Per key and date: sum of the joined closes (``close_total``) and joined row count."""
     _, daily = group_year_parts(prices, companies, key, start_year, end_year)
-    return daily
+    return daily.withColumn("close_total", F.col("close_total").cast("double"))
 
 
 def group_mean_daily_close(
     prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018
 ) -> DataFrame:
     """Per key and year: number of dates and mean of the daily close totals."""
-    return mean_daily_close(group_daily_close(prices, companies, key, start_year, end_year), [key])
+    _, daily = group_year_parts(prices, companies, key, start_year, end_year)
+    return mean_daily_close(daily, [key])
 
 
 def group_year_volume(

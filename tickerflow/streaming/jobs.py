@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.functions import in_years, pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import performance_columns
+from tickerflow.operators.metrics import exact, performance_columns
 from tickerflow.operators.relational import is_known, sized_for_broadcast
 from tickerflow.schemas import LINE_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
 from tickerflow.sources.price_lines import classify_price_lines
@@ -89,8 +89,14 @@ def sector_daily_close_stream(
     """
     listings = sized_for_broadcast(companies.where(is_known("sector")).select("ticker", "sector"))
     joined = prices.where(in_years(start_year, end_year)).join(listings, "ticker")
-    agg = joined.groupBy("sector", "date").agg(F.sum("close").alias("close_total"), F.count(F.lit(1)).alias("n_rows"))
-    return _complete_into_table(agg, lambda b: b, table, checkpoint, available_now, wait)
+    agg = joined.groupBy("sector", "date").agg(
+        F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return _complete_into_table(agg, _as_double_totals, table, checkpoint, available_now, wait)
+
+
+def _as_double_totals(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("close_total", F.col("close_total").cast("double"))
 
 
 def _sector_trends_from_cells(cells: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def _sector_trends_from_cells(cells: DataFrame) -> DataFrame:
         F.sum(F.col("volume_n") * F.col("listings")).alias("volume_n"),
     )
     days = cells.where(F.col("kind") == F.lit("day")).groupBy("sector", "year").agg(
-        F.avg("close_total").alias("avg_daily_close")
+        (F.sum("close_total").cast("double") / F.count(F.lit(1))).alias("avg_daily_close")
     )
     return tickers.join(days, ["sector", "year"]).select(
         "sector",
@@ -146,7 +152,7 @@ def sector_trends_stream(
         F.min_by("close", "date").alias("first_close"),
         F.max_by("close", "date").alias("last_close"),
         F.max("listings").alias("listings"),
-        F.sum(F.col("close") * F.col("listings")).alias("close_total"),
+        F.sum(exact("close") * F.col("listings")).alias("close_total"),
         F.sum("volume").alias("volume_sum"),
         F.count("volume").alias("volume_n"),
     )
