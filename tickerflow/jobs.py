@@ -37,6 +37,7 @@ from tickerflow.sources.tables import (
     scratch_table,
     with_row_position,
 )
+from tickerflow.sources.files import write_csv
 from tickerflow.streaming import jobs as streams
 
 DEFAULT_SEED = 42
@@ -524,7 +525,7 @@ def downsample_prices(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     for label, size in (("half", total // 2), ("third", total // 3)):
         sample = sample_exact(source, size, seed, ("_file", "_row"), salt=label)
         folder = f"{out_root}/{label}"
-        sample.write.csv(folder, header=True)
+        write_csv(sample, folder)
         back = spark.read.csv(folder, header=True, schema=PRICE_SCHEMA)
         parts.append(back.select(F.lit(label).alias("sample"), *PRICE_COLUMNS))
     return parts[0].unionByName(parts[1])
@@ -533,7 +534,7 @@ def downsample_prices(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 def replicate_prices(spark: SparkSession, data_dir: str, extra_copies: int = 3) -> DataFrame:
     """The price table plus ``extra_copies`` copies, written as CSV with a header and read back."""
     folder = fresh_path(spark, "replicate")
-    replicate(prices(spark, data_dir), extra_copies).write.csv(folder, header=True)
+    write_csv(replicate(prices(spark, data_dir), extra_copies), folder)
     return spark.read.csv(folder, header=True, schema=PRICE_SCHEMA)
 
 

@@ -154,3 +154,8 @@ def max_fanout(fanout: DataFrame, key: str, measures: Sequence[str]) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def distinct_pairs(df: DataFrame, key: str, value: str, column: str) -> DataFrame:
+    """The distinct (key, column) pairs of one key value, e.g. one company's tickers."""
+    return df.where(F.col(key) == F.lit(value)).select(key, column).distinct()

@@ -105,3 +105,11 @@ def top_k(df: DataFrame, k: int | None = 10, by: str = "pct_change", tie_break:
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first n rows, in a repeatable order when ``order_by`` is given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def join_metrics(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Line up several aggregates that share a single or composite key (inner joins in order)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, list(keys), "inner")
+    return out

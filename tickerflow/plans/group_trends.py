@@ -6,40 +6,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
-from tickerflow.operators.metrics import daily_bars, mean_daily_close, summarize_bars, with_year
+from tickerflow.operators.metrics import daily_bars, mean_daily_close, with_year
 from tickerflow.operators.relational import filter_years, listing_rows
 
 
-def group_year_parts(
+def group_year_cells(
     prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018,
     known_only: bool = True,
-) -> tuple[DataFrame, DataFrame]:
-    """The two halves of Job 2 per ``key`` and year, from one scan of the prices.
+) -> DataFrame:
+    """Job 2 per ``key`` and year, from one scan of the prices and three shuffles.
+
+    1. Prices in range fold into daily bars per ticker (hash aggregation with a map-side
+       partial step, shuffled on ticker and date, so a hot ticker spreads over its dates).
+    2. Bars join the listing multiplicities (one row per ticker and key with the number of
+       listing rows, so a listing repeated n times counts n times); the small side is
+       broadcast by the planner.
+    3. One GROUPING SETS aggregation makes two kinds of cell at once: per (key, year, ticker)
+       the first and last close of the year and the volume; per (key, year, date) the exact
+       close total.
+    4. One conditional aggregation folds the cells into one row per key and year.
+
+    Columns: key, ``year``, ``first_close_sum``, ``last_close_sum``, ``volume_sum``,
+    ``volume_n``, ``n_rows``, ``n_dates``, ``avg_daily_close``.
+    """
+    bars = with_year(daily_bars(filter_years(prices, start_year, end_year)))
+    listings = listing_rows(companies, key, known_only).groupBy("ticker", key).agg(
+        F.count(F.lit(1)).alias("listings")
+    )
+    return fold_cells(bars.join(listings, "ticker"), key, ["ticker"])
 
-    Prices in range are folded once into daily bars per ticker (a hash aggregation with a
-    map-side partial step, shuffled on ticker and date so a hot ticker spreads over its dates).
-    Both halves start from those bars and join the small listing table only after that:
 
-    * ``annual``: per key and year, ``first_close_sum`` and ``last_close_sum`` (each joined
-      listing adds its ticker's close on the first and last date of the year), ``volume_sum``
-      and ``volume_n``;
-    * ``daily``: per key and date, ``close_total`` (sum of joined closes) and ``n_rows``.
+def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame:
+    """Steps 3 and 4 of ``group_year_cells`` on daily bars that carry ``key``, ``year`` and ``listings``.
 
-    A listing repeated n times counts n times, as an inner join of rows would.
+    ``ticker_keys`` identify one listed series (the ticker, or a listing id and the ticker).
     """
-    bars = daily_bars(filter_years(prices, start_year, end_year))
-    listings = listing_rows(companies, key, known_only)
-    ticker_year = summarize_bars(with_year(bars), ("ticker", "year"))
-    annual = ticker_year.join(listings, "ticker").groupBy(key, "year").agg(
-        F.sum("first_close").alias("first_close_sum"),
-        F.sum("last_close").alias("last_close_sum"),
+    columns = [key, "year", *ticker_keys, "date"]
+    cells = joined.groupingSets([[key, "year", *ticker_keys], [key, "year", "date"]], *columns).agg(
+        F.grouping_id().alias("cell"),
+        F.min_by("close_min", "date").alias("first_close"),
+        F.max_by("close_max", "date").alias("last_close"),
+        F.max("listings").alias("listings"),
         F.sum("volume_sum").alias("volume_sum"),
         F.sum("volume_n").alias("volume_n"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.col("close_sum") * F.col("listings")).alias("close_total"),
     )
-    daily = bars.join(listings, "ticker").groupBy(key, "date").agg(
+    # grouping_id sets one bit per grouping column a set leaves out, the last column lowest:
+    # series cells leave out the date (1), day cells leave out the series keys.
+    ticker_cell = F.col("cell") == F.lit(1)
+    day_cell = F.col("cell") == F.lit(((1 << len(ticker_keys)) - 1) << 1)
+
+    def per_series(c: str):
+        return F.sum(F.when(ticker_cell, F.col(c) * F.col("listings")))
+
+    out = cells.groupBy(key, "year").agg(
+        per_series("first_close").alias("first_close_sum"),
+        per_series("last_close").alias("last_close_sum"),
+        per_series("volume_sum").alias("volume_sum"),
+        per_series("volume_n").alias("volume_n"),
+        per_series("n_rows").alias("n_rows"),
+        F.count(F.when(day_cell, F.lit(1))).alias("n_dates"),
+        F.sum(F.when(day_cell, F.col("close_total"))).alias("_total"),
+    )
+    return out.withColumn("avg_daily_close", F.col("_total").cast("double") / F.col("n_dates")).drop("_total")
+
+
+def group_daily_totals(
+    prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018,
+    known_only: bool = True,
+) -> DataFrame:
+    """Per ``key`` and date: the exact sum of joined closes (``close_total``) and joined rows (``n_rows``).
+
+    Bars come first, so the join and the second aggregation see one row per ticker and date.
+    """
+    bars = daily_bars(filter_years(prices, start_year, end_year))
+    listings = listing_rows(companies, key, known_only)
+    return bars.join(listings, "ticker").groupBy(key, "date").agg(
         F.sum("close_sum").alias("close_total"), F.sum("n_rows").alias("n_rows")
     )
-    return annual, daily
 
 
 def group_trends(
@@ -61,8 +106,7 @@ def group_trends(
     ``avg_daily_close`` is the mean over dates of the group's summed closes, not a mean of
     closes. Rows are sorted by key and year.
     """
-    annual, daily = group_year_parts(prices, companies, key, start_year, end_year, known_only)
-    level = mean_daily_close(daily, [key])
+    cells = group_year_cells(prices, companies, key, start_year, end_year, known_only)
     change = pct_change("first_close_sum", "last_close_sum", unit)
     if digits is not None:
         change = round_metric(change, "half_up", digits)
@@ -70,11 +114,9 @@ def group_trends(
     if volume_rounding is not None:
         avg_volume = F.round(avg_volume, volume_rounding)
     change_name = "pct_change" if unit == "percent" else "change_fraction"
-    return (
-        annual.join(level, [key, "year"])
-        .select(key, "year", avg_volume.alias("avg_volume"), change.alias(change_name), "avg_daily_close")
-        .orderBy(key, "year")
-    )
+    return cells.select(
+        key, "year", avg_volume.alias("avg_volume"), change.alias(change_name), "avg_daily_close"
+    ).orderBy(key, "year")
 
 
 def sector_trends(prices: DataFrame, companies: DataFrame, start_year: int = 2008, end_year: int = 2018, **kw) -> DataFrame:
@@ -86,16 +128,16 @@ def group_annual_change(
     prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018
 ) -> DataFrame:
     """Per key and year: the summed first and last closes and the rounded percent change between them."""
-    annual, _ = group_year_parts(prices, companies, key, start_year, end_year)
+    cells = group_year_cells(prices, companies, key, start_year, end_year)
     change = round_metric(pct_change("first_close_sum", "last_close_sum"), "half_up", 2)
-    return annual.select(key, "year", "first_close_sum", "last_close_sum", change.alias("pct_change"))
+    return cells.select(key, "year", "first_close_sum", "last_close_sum", change.alias("pct_change"))
 
 
 def group_daily_close(
     prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018
 ) -> DataFrame:
     """Per key and date: sum of the joined closes (``close_total``) and joined row count."""
-    _, daily = group_year_parts(prices, companies, key, start_year, end_year)
+    daily = group_daily_totals(prices, companies, key, start_year, end_year)
     return daily.withColumn("close_total", F.col("close_total").cast("double"))
 
 
@@ -103,25 +145,22 @@ def group_mean_daily_close(
     prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018
 ) -> DataFrame:
     """Per key and year: number of dates and mean of the daily close totals."""
-    _, daily = group_year_parts(prices, companies, key, start_year, end_year)
-    return mean_daily_close(daily, [key])
+    return mean_daily_close(group_daily_totals(prices, companies, key, start_year, end_year), [key])
 
 
 def group_year_volume(
     prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018
 ) -> DataFrame:
     """Per key and year: joined row count, non-null volume count, volume total and mean."""
-    _, daily = group_year_parts(prices, companies, key, start_year, end_year)
-    annual, _ = group_year_parts(prices, companies, key, start_year, end_year)
-    rows = with_year(daily).groupBy(key, "year").agg(F.sum("n_rows").alias("n_rows"))
-    vol = annual.select(
+    cells = group_year_cells(prices, companies, key, start_year, end_year)
+    return cells.select(
         key,
         "year",
+        "n_rows",
         F.col("volume_n").alias("n_volume"),
         F.when(F.col("volume_n") > 0, F.col("volume_sum")).alias("total_volume"),
         F.try_divide(F.col("volume_sum").cast("double"), F.col("volume_n")).alias("avg_volume"),
     )
-    return rows.join(vol, [key, "year"]).select(key, "year", "n_rows", "n_volume", "total_volume", "avg_volume")
 
 
 def sector_trends_from_joined(rows: DataFrame, key: str = "sector", listing: str = "listing_id") -> DataFrame:
@@ -131,16 +170,9 @@ def sector_trends_from_joined(rows: DataFrame, key: str = "sector", listing: str
     ``close``, ``volume`` and a ``listing`` id that tells repeated listings apart, so a
     ticker listed twice adds its endpoint closes twice.
     """
-    bars = daily_bars(rows, (key, listing, "ticker"))
-    annual = summarize_bars(with_year(bars), (key, listing, "ticker", "year")).groupBy(key, "year").agg(
-        F.sum("first_close").alias("first_close_sum"),
-        F.sum("last_close").alias("last_close_sum"),
-        F.sum("volume_sum").alias("volume_sum"),
-        F.sum("volume_n").alias("volume_n"),
-    )
-    daily = bars.groupBy(key, "date").agg(F.sum("close_sum").alias("close_total"))
-    level = mean_daily_close(daily, [key])
-    return annual.join(level, [key, "year"]).select(
+    bars = with_year(daily_bars(rows, (key, listing, "ticker"))).withColumn("listings", F.lit(1))
+    cells = fold_cells(bars, key, [listing, "ticker"])
+    return cells.select(
         key,
         "year",
         F.try_divide(F.col("volume_sum").cast("double"), F.col("volume_n")).alias("avg_volume"),

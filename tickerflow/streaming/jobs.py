@@ -179,6 +179,9 @@ def price_line_validation_stream(
     classified = classify_price_lines(lines)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        # Micro-batches run in the stream's own copy of the session, so this setting stays
+        # with the stream: an overwrite replaces only the partitions the batch writes.
+        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         batch.persist()
         try:
             b = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -187,7 +190,7 @@ def price_line_validation_stream(
                 "line_id", "file", "line_no", "line", "reason", b
             )
             for df, table in ((valid, rows_table), (bad, quarantine_table)):
-                df.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+                df.write.insertInto(table, overwrite=True)
         finally:
             batch.unpersist()
 
