@@ -7,7 +7,7 @@ import os
 from urllib.parse import urlparse
 
 from tickerflow import jobs
-from tickerflow.functions.text import _report_text
+from tickerflow.functions.text import report_text_function
 from tickerflow.plans import reports
 
 
@@ -18,6 +18,7 @@ def _files(spark, table):
 
 
 def test_number_text_matches_the_report_style():
+    _report_text = report_text_function()
     assert _report_text(138.0) == "138.0"
     assert _report_text(0.00899999961257) == "0.00899999961257"
     assert _report_text(1.5e-05) == "1.5e-05"

@@ -82,6 +82,24 @@ def ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def ensure_table(spark: SparkSession, table: str, schema, partitioned_by: str | None = None) -> str:
+    """Register ``table`` at its fixed folder in the library's area if the catalog lacks it.
+
+    The folder is the same for every process, so a new session finds the data an earlier one
+    wrote (partitions included). Returns the folder.
+    """
+    location = work_path(spark, "tables", table, "current")
+    part = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet{part} LOCATION '{location}'")
+        if partitioned_by:
+            # A folder left by an earlier process holds partitions the new catalog entry does
+            # not list yet; a brand-new table has no folder, and nothing to recover.
+            spark.sql(f"INSERT INTO {table} SELECT * FROM {table} WHERE false")
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return location
+
+
 def load_table(df: DataFrame, table: str, schema=PRICE_SCHEMA) -> DataFrame:
     """Create the typed ``table`` if absent and replace its whole contents with ``df``.
 
@@ -91,7 +109,6 @@ def load_table(df: DataFrame, table: str, schema=PRICE_SCHEMA) -> DataFrame:
     """
     spark = df.sparkSession
     schema = df.schema if schema is None else schema
-    location = work_path(spark, "tables", table, "current")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet LOCATION '{location}'")
+    ensure_table(spark, table, schema)
     df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(table, overwrite=True)
     return spark.table(table)

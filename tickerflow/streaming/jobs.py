@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.functions import in_years, pct_change, round_metric, trade_year
@@ -22,7 +23,7 @@ from tickerflow.operators.metrics import exact, performance_columns
 from tickerflow.operators.relational import is_known, sized_for_broadcast
 from tickerflow.schemas import LINE_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
 from tickerflow.sources.price_lines import classify_price_lines
-from tickerflow.sources.tables import ddl, load_table
+from tickerflow.sources.tables import ensure_table, load_table
 
 
 def read_price_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,6 +51,8 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def _complete_into_table(agg: DataFrame, finish, table: str, checkpoint: str, available_now: bool, wait: bool) -> StreamingQuery:
+    ensure_table(agg.sparkSession, table, finish(agg).schema)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         load_table(finish(batch), table, schema=None)
 
@@ -170,12 +173,11 @@ def price_line_validation_stream(
     earlier attempt and every line lands exactly once.
     """
     spark = lines.sparkSession
-    rows_schema = "line_id bigint, " + ddl(PRICE_SCHEMA) + ", batch_id bigint"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {rows_table} ({rows_schema}) USING parquet PARTITIONED BY (batch_id)")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quarantine_table} (line_id bigint, file string, line_no int, line string, "
-        "reason string, batch_id bigint) USING parquet PARTITIONED BY (batch_id)"
-    )
+    batch_field = T.StructField("batch_id", T.LongType())
+    rows_schema = T.StructType([T.StructField("line_id", T.LongType()), *PRICE_SCHEMA.fields, batch_field])
+    bad_schema = T.StructType([*LINE_SCHEMA.fields, T.StructField("reason", T.StringType()), batch_field])
+    ensure_table(spark, rows_table, rows_schema, partitioned_by="batch_id")
+    ensure_table(spark, quarantine_table, bad_schema, partitioned_by="batch_id")
     classified = classify_price_lines(lines)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
