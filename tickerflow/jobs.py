@@ -35,6 +35,7 @@ from tickerflow.sources.tables import (
     read_lines,
     read_prices,
     scratch_table,
+    spread_small_input,
     with_row_position,
 )
 from tickerflow.sources.files import write_csv
@@ -61,7 +62,8 @@ def companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, _path(data_dir, "price_lines"))
+    """Raw price lines, spread over all cores when the feed arrives in too few splits to parse in parallel."""
+    return spread_small_input(read_lines(spark, _path(data_dir, "price_lines")))
 
 
 def company_lines(spark: SparkSession, data_dir: str) -> DataFrame:

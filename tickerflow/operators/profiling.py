@@ -112,21 +112,18 @@ def distinct_per_group(df: DataFrame, key: str, columns: Sequence[str], missing_
 
     Counts are exact: the (key, column, value) triples are made distinct first (a grouped
     shuffle), then counted per key, which keeps a company with many listings from needing one
-    large set in memory.
+    large set in memory. Missing values stay as null triples so that every key keeps a row.
     """
     triples = df.select(
         key,
-        F.explode(
+        F.inline(
             F.array(*[F.struct(F.lit(c).alias("measure"), F.when(~_missing(c, missing_text), F.col(c)).alias("value")) for c in columns])
-        ).alias("kv"),
-    ).select(key, "kv.measure", "kv.value")
-    distinct = triples.where(F.col("value").isNotNull()).distinct()
-    counts = distinct.groupBy(key).agg(
-        *[F.count_if(F.col("measure") == F.lit(c)).alias(f"n_{c}s") for c in columns]
+        ),
     )
-    keys = df.select(key).distinct()
-    out = keys.join(counts, key, "left")
-    return out.select(key, *[F.coalesce(F.col(f"n_{c}s"), F.lit(0)).cast("bigint").alias(f"n_{c}s") for c in columns])
+    counts = triples.distinct().groupBy(key).agg(
+        *[F.count_if((F.col("measure") == F.lit(c)) & F.col("value").isNotNull()).alias(f"n_{c}s") for c in columns]
+    )
+    return counts.select(key, *[F.col(f"n_{c}s").cast("bigint").alias(f"n_{c}s") for c in columns])
 
 
 def approx_distinct_per_group(df: DataFrame, key: str, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:

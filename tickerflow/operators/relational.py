@@ -58,22 +58,23 @@ def listing_rows(companies: DataFrame, attribute: str, known_only: bool = True)
 
 
 def rows_at_boundary(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Price rows on each group's first and last date per calendar year, ties kept.
+    """Price rows on each group's first and last date per calendar year, ties and repeats kept.
 
-    Returns ``which`` ('first' or 'last'), the keys, ``year``, ``date`` and ``close``. The date
-    bounds come from one aggregation; a semi-join against the bounds returns every row on a
-    boundary date, repeats included.
+    Returns ``which`` ('first' or 'last'), the keys, ``year``, ``date`` and ``close``. One
+    aggregation finds the bounds, which are turned into two (date, which) rows per group; a
+    single equi-join on keys, year and date then picks every row on a boundary date, and a
+    group with one date gives its rows once as 'first' and once as 'last'. The join key
+    includes the date, so a group with many rows spreads over its dates.
     """
-    with_year = prices.withColumn("year", trade_year("date"))
+    dated = prices.withColumn("year", trade_year("date"))
     group = [*keys, "year"]
-    bounds = with_year.groupBy(*group).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    firsts = with_year.join(
-        bounds.select(*group, F.col("first_date").alias("date")), [*group, "date"], "left_semi"
-    ).select(F.lit("first").alias("which"), *group, "date", "close")
-    lasts = with_year.join(
-        bounds.select(*group, F.col("last_date").alias("date")), [*group, "date"], "left_semi"
-    ).select(F.lit("last").alias("which"), *group, "date", "close")
-    return firsts.unionByName(lasts)
+    bounds = dated.groupBy(*group).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    ends = F.array(
+        F.struct(F.lit("first").alias("which"), F.col("first_date").alias("date")),
+        F.struct(F.lit("last").alias("which"), F.col("last_date").alias("date")),
+    )
+    marks = bounds.select(*group, F.inline(ends))
+    return dated.join(marks, [*group, "date"]).select("which", *group, "date", "close")
 
 
 def pivot_years(df: DataFrame, key: str, value: str, years: Sequence[int], prefix: str = "pct_") -> DataFrame:

@@ -27,6 +27,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line_id", "file", "line_no", "line")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a feed that arrives in fewer splits than the cluster has cores.
+
+    A feed stored as one large file with a single row group is read by one task, which would
+    then parse it alone. When the scan has fewer partitions than the default parallelism, a
+    round-robin repartition of the raw rows spreads the parsing over every core. A large feed
+    already splits into many tasks and is returned unchanged, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def with_row_position(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row`` columns that locate each row of a file-backed DataFrame.
 
