@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tickerflow.functions import pct_change, trade_year
 
 
-# Closes are summed as decimals: the sum of many prices is then exact and the same in any
-# order, so daily totals and their means do not change with partitioning or reruns.
-EXACT_SUM_TYPE = "decimal(38,10)"
+# Prices are summed as decimals: a sum of many prices is then exact and the same in any order,
+# so totals, their means and the changes between summed closes do not move with partitioning,
+# summation order or reruns. Ten decimals carry any price exactly; 18 integer digits leave room
+# for sums of very many rows (a sum widens the type to 38 digits).
+EXACT_SUM_TYPE = "decimal(28,10)"
 
 
 def exact(column: str | Column) -> Column:
@@ -27,6 +29,11 @@ def exact(column: str | Column) -> Column:
     return c.cast(EXACT_SUM_TYPE)
 
 
+def exact_sum(column: str | Column) -> Column:
+    """Exact sum of a price column, rounded to a double once at the end."""
+    return F.sum(exact(column)).cast("double")
+
+
 def _optional(df: DataFrame, aggs: list[tuple[str, Column]]) -> list[Column]:
     """The aggregates whose input column is present in ``df``."""
     return [agg for column, agg in aggs if column in df.columns]

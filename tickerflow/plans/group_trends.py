@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
-from tickerflow.operators.metrics import daily_bars, mean_daily_close, with_year
+from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, with_year
 from tickerflow.operators.relational import filter_years, listing_rows
 
 
@@ -60,9 +60,12 @@ def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame
     def per_series(c: str):
         return F.sum(F.when(ticker_cell, F.col(c) * F.col("listings")))
 
+    def per_series_price(c: str):
+        return F.sum(F.when(ticker_cell, exact(c) * F.col("listings").cast("decimal(9,0)"))).cast("double")
+
     out = cells.groupBy(key, "year").agg(
-        per_series("first_close").alias("first_close_sum"),
-        per_series("last_close").alias("last_close_sum"),
+        per_series_price("first_close").alias("first_close_sum"),
+        per_series_price("last_close").alias("last_close_sum"),
         per_series("volume_sum").alias("volume_sum"),
         per_series("volume_n").alias("volume_n"),
         per_series("n_rows").alias("n_rows"),

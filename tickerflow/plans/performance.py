@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import endpoint_summary, performance_columns, with_year
+from tickerflow.operators.metrics import endpoint_summary, exact_sum, performance_columns, with_year
 from tickerflow.operators.ranking import global_rank
 from tickerflow.operators.relational import filter_years, is_known, top_k
 
@@ -73,8 +73,8 @@ def company_performance(
     joined = summary.join(companies.select("ticker", "name"), "ticker")
     per_name = joined.groupBy("name").agg(
         F.count_distinct("ticker").alias("n_tickers"),
-        F.sum("first_close").alias("first_sum"),
-        F.sum("last_close").alias("last_sum"),
+        exact_sum("first_close").alias("first_sum"),
+        exact_sum("last_close").alias("last_sum"),
         F.min("min_low").alias("min_low"),
         F.max("max_high").alias("max_high"),
         F.sum("volume_sum").alias("volume_sum"),

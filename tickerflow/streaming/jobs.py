@@ -105,8 +105,8 @@ def _as_double_totals(cells: DataFrame) -> DataFrame:
 def _sector_trends_from_cells(cells: DataFrame) -> DataFrame:
     """Job 2's sector-year rows from the two kinds of state cells of ``sector_trends_stream``."""
     tickers = cells.where(F.col("kind") == F.lit("ticker")).groupBy("sector", "year").agg(
-        F.sum(F.col("first_close") * F.col("listings")).alias("first_close_sum"),
-        F.sum(F.col("last_close") * F.col("listings")).alias("last_close_sum"),
+        F.sum(exact("first_close") * F.col("listings").cast("decimal(9,0)")).cast("double").alias("first_close_sum"),
+        F.sum(exact("last_close") * F.col("listings").cast("decimal(9,0)")).cast("double").alias("last_close_sum"),
         F.sum(F.col("volume_sum") * F.col("listings")).alias("volume_sum"),
         F.sum(F.col("volume_n") * F.col("listings")).alias("volume_n"),
     )
