@@ -62,6 +62,7 @@ CASES = [
     (jobs.price_preview, rel_sql.PRICE_PREVIEW, True),
     (jobs.read_price_lines, lines_sql.VALID_PRICE_LINES, False),
     (jobs.malformed_price_lines, lines_sql.QUARANTINED_PRICE_LINES, False),
+    (jobs.price_feed_quality, lines_sql.PRICE_FEED_QUALITY, False),
     (jobs.read_company_lines, lines_sql.VALID_COMPANY_LINES, False),
     (jobs.malformed_company_lines, lines_sql.QUARANTINED_COMPANY_LINES, False),
     (jobs.read_companies_inferred, lines_sql.COMPANIES_WITH_MISSING_AS_NULL, False),

@@ -26,7 +26,7 @@ from tickerflow.session import fresh_path, stable_tag, work_path
 from tickerflow.sources.company_lines import malformed_company_lines as company_quarantine
 from tickerflow.sources.company_lines import missing_as_null, parse_company_lines
 from tickerflow.sources.price_lines import malformed_price_lines as price_quarantine
-from tickerflow.sources.price_lines import parse_price_lines
+from tickerflow.sources.price_lines import feed_quality, parse_price_lines
 from tickerflow.sources.tables import (
     drop_objects,
     load_table,
@@ -365,6 +365,11 @@ def malformed_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(price_quarantine(price_lines(spark, data_dir)), "price_line_quarantine")
 
 
+def price_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw price file: valid, blank and header lines and quarantined lines per reason."""
+    return feed_quality(price_lines(spark, data_dir))
+
+
 def read_company_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings parsed from the raw quoted company lines, with their line ids."""
     return parse_company_lines(company_lines(spark, data_dir))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.schemas import MISSING_TEXT
@@ -139,18 +139,14 @@ def approx_distinct_per_group(df: DataFrame, key: str, columns: Sequence[str], r
 def max_fanout(fanout: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """Per measure: the largest count and the key holding it, ties to the smallest key.
 
-    Each measure is a top-1 (``orderBy`` then ``limit``), which Spark runs as a per-partition
-    top-1 merged at the end, so only one row per partition moves.
+    The counts are unpivoted to (measure, key, n) in one pass and ranked per measure; a filter
+    on rank 1 lets Spark keep only each partition's leader before the shuffle, so a handful of
+    rows move whatever the number of keys.
     """
-    parts = []
-    for m in measures:
-        col = f"n_{m}s"
-        winner = fanout.orderBy(F.col(col).desc(), F.col(key).asc()).limit(1)
-        parts.append(winner.select(F.lit(m).alias("measure"), F.col(key).alias("name"), F.col(col).cast("bigint").alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"n_{m}s").cast("bigint").alias("n")) for m in measures])
+    long = fanout.select(F.col(key).alias("name"), F.inline(cells))
+    w = Window.partitionBy("measure").orderBy(F.col("n").desc(), F.col("name").asc())
+    return long.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select("measure", "name", "n")
 
 
 def distinct_pairs(df: DataFrame, key: str, value: str, column: str) -> DataFrame:

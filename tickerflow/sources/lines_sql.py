@@ -37,7 +37,7 @@ SELECT line_id, file, line_no, line,
             WHEN n = 8 AND f[1] = 'ticker' THEN 'header'
             WHEN why IS NOT NULL THEN 'malformed'
             ELSE 'valid' END AS status,
-       why AS reason,
+       CASE WHEN t <> '' AND NOT (n = 8 AND f[1] = 'ticker') THEN why END AS reason,
        f[1] AS ticker, TRY_CAST(f[2] AS DOUBLE) AS open, TRY_CAST(f[3] AS DOUBLE) AS close,
        TRY_CAST(f[4] AS DOUBLE) AS adj_close, TRY_CAST(f[5] AS DOUBLE) AS low, TRY_CAST(f[6] AS DOUBLE) AS high,
        TRY_CAST(f[7] AS BIGINT) AS volume, d AS date
@@ -121,3 +121,17 @@ QUARANTINED_COMPANY_LINES = f"""
 SELECT line_id, file, line_no, line, why AS reason
 FROM ({COMPANY_LINE_VERDICTS}) v WHERE status = 'malformed'
 """
+
+# Per price file: valid, blank and header lines and quarantined lines per reason.
+PRICE_FEED_QUALITY = f"""
+SELECT file, count(*) AS n_lines,
+       count(*) FILTER (WHERE status = 'valid') AS n_valid,
+       count(*) FILTER (WHERE status = 'blank') AS n_blank,
+       count(*) FILTER (WHERE status = 'header') AS n_header,
+       count(*) FILTER (WHERE reason = 'field_count') AS n_field_count,
+       count(*) FILTER (WHERE reason = 'empty_ticker') AS n_empty_ticker,
+       count(*) FILTER (WHERE reason = 'bad_number') AS n_bad_number,
+       count(*) FILTER (WHERE reason = 'bad_date') AS n_bad_date
+FROM ({PRICE_LINE_VERDICTS}) v
+GROUP BY file
+"""
