@@ -63,6 +63,30 @@ def daily_bars(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFram
     )
 
 
+def rows_as_bars(prices: DataFrame) -> DataFrame:
+    """Price rows in the shape of daily bars, one bar per row, without any shuffle.
+
+    Where rows sharing a ticker and date are copies, later aggregations over these one-row
+    bars give the same results as over folded bars, and their map-side partial step does the
+    folding instead of a separate shuffle.
+    """
+    optional = []
+    if "low" in prices.columns:
+        optional.append(F.col("low").alias("low_min"))
+    if "high" in prices.columns:
+        optional.append(F.col("high").alias("high_max"))
+    if "volume" in prices.columns:
+        optional += [F.col("volume").alias("volume_sum"), F.col("volume").isNotNull().cast("bigint").alias("volume_n")]
+    return prices.select(
+        *[c for c in prices.columns if c not in ("close", "low", "high", "volume", "open", "adj_close")],
+        F.lit(1).cast("bigint").alias("n_rows"),
+        exact("close").alias("close_sum"),
+        F.col("close").alias("close_min"),
+        F.col("close").alias("close_max"),
+        *optional,
+    )
+
+
 def endpoint_summary(prices: DataFrame, keys: Sequence[str] = ("ticker",), ties: str = "equal") -> DataFrame:
     """Per group: first and last close, price range, volume totals and date range.
 

@@ -6,30 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
-from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, with_year
+from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, rows_as_bars, with_year
 from tickerflow.operators.relational import filter_years, listing_rows
 
 
 def group_year_cells(
     prices: DataFrame, companies: DataFrame, key: str = "sector", start_year: int = 2008, end_year: int = 2018,
-    known_only: bool = True,
+    known_only: bool = True, ties: str = "equal",
 ) -> DataFrame:
-    """Job 2 per ``key`` and year, from one scan of the prices and three shuffles.
-
-    1. Prices in range fold into daily bars per ticker (hash aggregation with a map-side
-       partial step, shuffled on ticker and date, so a hot ticker spreads over its dates).
-    2. Bars join the listing multiplicities (one row per ticker and key with the number of
-       listing rows, so a listing repeated n times counts n times); the small side is
-       broadcast by the planner.
-    3. One GROUPING SETS aggregation makes two kinds of cell at once: per (key, year, ticker)
+    """Job 2 per ``key`` and year, from one scan of the prices and two shuffles.
+
+    1. Price rows in range join the listing multiplicities (one row per ticker and key with
+       the number of listing rows, so a listing repeated n times counts n times); the small
+       side is broadcast by the planner.
+    2. One GROUPING SETS aggregation makes two kinds of cell at once: per (key, year, ticker)
        the first and last close of the year and the volume; per (key, year, date) the exact
-       close total.
-    4. One conditional aggregation folds the cells into one row per key and year.
+       close total. Its map-side partial step folds each task's rows into those cells, so the
+       shuffle carries cells, never price rows, and a hot ticker is folded inside each task.
+    3. One conditional aggregation folds the cells into one row per key and year.
+
+    With ``ties="equal"`` rows sharing a ticker and date are copies. With ``ties="extreme"``
+    they may differ (raw feeds): rows are first folded into daily bars (one more shuffle) so
+    that the first close is the smallest on the first date and the last the largest on the
+    last date.
 
     Columns: key, ``year``, ``first_close_sum``, ``last_close_sum``, ``volume_sum``,
     ``volume_n``, ``n_rows``, ``n_dates``, ``avg_daily_close``.
     """
-    bars = with_year(daily_bars(filter_years(prices, start_year, end_year)))
+    kept = filter_years(prices, start_year, end_year).select("ticker", "date", "close", "volume")
+    if ties == "equal":
+        bars = with_year(rows_as_bars(kept))
+    elif ties == "extreme":
+        bars = with_year(daily_bars(kept))
+    else:
+        raise ValueError(f"ties must be 'equal' or 'extreme', not {ties!r}")
     listings = listing_rows(companies, key, known_only).groupBy("ticker", key).agg(
         F.count(F.lit(1)).alias("listings")
     )
@@ -81,12 +91,13 @@ def group_daily_totals(
 ) -> DataFrame:
     """Per ``key`` and date: the exact sum of joined closes (``close_total``) and joined rows (``n_rows``).
 
-    Bars come first, so the join and the second aggregation see one row per ticker and date.
+    Rows join the small listing table where they are read (broadcast), and the aggregation's
+    map-side partial step folds them into (key, date) totals before the shuffle.
     """
-    bars = daily_bars(filter_years(prices, start_year, end_year))
+    rows = filter_years(prices, start_year, end_year).select("ticker", "date", "close")
     listings = listing_rows(companies, key, known_only)
-    return bars.join(listings, "ticker").groupBy(key, "date").agg(
-        F.sum("close_sum").alias("close_total"), F.sum("n_rows").alias("n_rows")
+    return rows.join(listings, "ticker").groupBy(key, "date").agg(
+        F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows")
     )
 
 
@@ -100,6 +111,7 @@ def group_trends(
     digits: int | None = 2,
     volume_rounding: int | None = None,
     known_only: bool = True,
+    ties: str = "equal",
 ) -> DataFrame:
     """Per ``key`` and year: ``avg_volume``, ``pct_change`` and ``avg_daily_close``.
 
@@ -109,7 +121,7 @@ def group_trends(
     ``avg_daily_close`` is the mean over dates of the group's summed closes, not a mean of
     closes. Rows are sorted by key and year.
     """
-    cells = group_year_cells(prices, companies, key, start_year, end_year, known_only)
+    cells = group_year_cells(prices, companies, key, start_year, end_year, known_only, ties)
     change = pct_change("first_close_sum", "last_close_sum", unit)
     if digits is not None:
         change = round_metric(change, "half_up", digits)
@@ -173,7 +185,7 @@ def sector_trends_from_joined(rows: DataFrame, key: str = "sector", listing: str
     ``close``, ``volume`` and a ``listing`` id that tells repeated listings apart, so a
     ticker listed twice adds its endpoint closes twice.
     """
-    bars = with_year(daily_bars(rows, (key, listing, "ticker"))).withColumn("listings", F.lit(1))
+    bars = with_year(rows_as_bars(rows)).withColumn("listings", F.lit(1).cast("bigint"))
     cells = fold_cells(bars, key, [listing, "ticker"])
     return cells.select(
         key,
