@@ -76,3 +76,22 @@ def test_price_samples_are_exact_sub_multisets(spark, small_dir):
     assert sizes == {"half": n // 2, "third": n // 3}
     half = Counter(tuple(r)[1:] for r in both.where("sample = 'half'").collect())
     assert all(half[k] <= total[k] for k in half)
+
+
+def test_estimates_stay_close_to_exact_counts(spark, mid_dir):
+    from tickerflow.operators.profiling import approx_distinct_per_group, approx_duplicate_keys, distinct_per_group
+
+    prices = jobs.prices(spark, mid_dir)
+    exact = prices.select("ticker", "date").distinct().count()
+    row = approx_duplicate_keys(prices, ["ticker", "date"]).collect()[0]
+    assert row["n_rows"] == prices.count()
+    assert abs(row["n_keys_estimate"] - exact) <= 0.02 * exact
+    assert row["extra_rows_estimate"] == max(row["n_rows"] - row["n_keys_estimate"], 0)
+    companies = jobs.companies(spark, mid_dir)
+    cols = ("ticker", "sector", "exchange")
+    exact_fan = {r["name"]: r for r in distinct_per_group(companies, "name", cols).collect()}
+    est_fan = {r["name"]: r for r in approx_distinct_per_group(companies, "name", cols).collect()}
+    assert set(exact_fan) == set(est_fan)
+    close = sum(all(abs(est_fan[n][f"n_{c}s"] - exact_fan[n][f"n_{c}s"]) <= 0.05 * exact_fan[n][f"n_{c}s"] for c in cols)
+                for n in exact_fan)
+    assert close >= 0.95 * len(exact_fan)

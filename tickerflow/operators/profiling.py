@@ -80,11 +80,12 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataF
     )
 
 
-def approx_duplicate_keys(df: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_duplicate_keys(df: DataFrame, keys: Sequence[str], rsd: float = 0.005) -> DataFrame:
     """Exact row count against a HyperLogLog++ estimate of the distinct keys.
 
-    ``rsd`` is the relative standard deviation of the estimate; the sketch is a few kilobytes
-    per task whatever the table size, so the check is one pass with no shuffle of rows.
+    ``rsd`` is the relative standard deviation of the estimate: 0.005 keeps a 2% error four
+    standard deviations away. The sketch is tens of kilobytes per task whatever the table
+    size, so the check is one pass with no shuffle of rows.
     """
     est = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
