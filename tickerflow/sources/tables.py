@@ -27,6 +27,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line_id", "file", "line_no", "line")
 
 
+def settle(df: DataFrame, columns: dict) -> DataFrame:
+    """Add computed columns that later steps see as plain values.
+
+    The columns are produced by a one-row generator. Filters on them then stay above it
+    instead of being rewritten into the expressions that define them, and the optimizer does
+    not carry large parsing expressions into the constraints of every later join: each
+    expression runs once per row and planning stays fast.
+    """
+    one = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(one)))
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a feed that arrives in fewer splits than the cluster has cores.
 
