@@ -42,11 +42,19 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def _run(spark: SparkSession, query: StreamingQuery, wait: bool, tables: tuple[str, ...] = ()) -> StreamingQuery:
+    """Wait for an available-now run to finish, then refresh the tables it wrote.
+
+    Micro-batches write through the stream's own copy of the session, so the caller's session
+    may still hold the file listing of an earlier read; refreshing makes the next read see the
+    new files.
+    """
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+        for table in tables:
+            spark.catalog.refreshTable(table)
     return query
 
 
@@ -58,7 +66,7 @@ def _complete_into_table(agg: DataFrame, finish, table: str, checkpoint: str, av
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _run(writer.start(), wait)
+    return _run(agg.sparkSession, writer.start(), wait, (table,))
 
 
 def ticker_performance_stream(
@@ -198,4 +206,4 @@ def price_line_validation_stream(
 
     writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _run(writer.start(), wait)
+    return _run(spark, writer.start(), wait, (rows_table, quarantine_table))
