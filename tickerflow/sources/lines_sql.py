@@ -4,8 +4,8 @@ Each constant is a query over tables named ``price_lines`` and ``company_lines``
 them next to the Spark parsers and compare the rows.
 """
 
-# Every price line with its fields trimmed and split, the verdict and the first failure reason.
-PRICE_LINE_VERDICTS = r"""
+# Every price line with its fields trimmed and split, the outcome and the first failure reason.
+PRICE_LINE_OUTCOMES = r"""
 WITH split AS (
     SELECT line_id, file, line_no, line,
            trim(line, ' ' || chr(9) || chr(13)) AS t,
@@ -24,7 +24,7 @@ WITH split AS (
                 AND TRY_CAST(f[6] AS DOUBLE) IS NOT NULL AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL, false) AS numbers_ok,
            CASE WHEN regexp_full_match(f[8], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(f[8] AS DATE) END AS d
     FROM split
-), judged AS (
+), reasoned AS (
     SELECT *,
            CASE WHEN n <> 8 THEN 'field_count'
                 WHEN f[1] = '' THEN 'empty_ticker'
@@ -41,25 +41,25 @@ SELECT line_id, file, line_no, line,
        f[1] AS ticker, TRY_CAST(f[2] AS DOUBLE) AS open, TRY_CAST(f[3] AS DOUBLE) AS close,
        TRY_CAST(f[4] AS DOUBLE) AS adj_close, TRY_CAST(f[5] AS DOUBLE) AS low, TRY_CAST(f[6] AS DOUBLE) AS high,
        TRY_CAST(f[7] AS BIGINT) AS volume, d AS date
-FROM judged
+FROM reasoned
 """
 
 # Typed rows of the valid price lines, with their line ids.
 VALID_PRICE_LINES = f"""
 SELECT line_id, ticker, open, close, adj_close, low, high, volume, date
-FROM ({PRICE_LINE_VERDICTS}) v WHERE status = 'valid'
+FROM ({PRICE_LINE_OUTCOMES}) v WHERE status = 'valid'
 """
 
 # The same rows without line ids: the contents of the loaded typed price table.
 LOADED_PRICE_ROWS = f"""
 SELECT ticker, open, close, adj_close, low, high, volume, date
-FROM ({PRICE_LINE_VERDICTS}) v WHERE status = 'valid'
+FROM ({PRICE_LINE_OUTCOMES}) v WHERE status = 'valid'
 """
 
 # Non-blank, non-header price lines that fail validation, with the first reason.
 QUARANTINED_PRICE_LINES = f"""
 SELECT line_id, file, line_no, line, reason
-FROM ({PRICE_LINE_VERDICTS}) v WHERE status = 'malformed'
+FROM ({PRICE_LINE_OUTCOMES}) v WHERE status = 'malformed'
 """
 
 # One quoted-or-plain CSV field, and a whole line of exactly five of them.
@@ -74,8 +74,8 @@ def _decoded(raw: str) -> str:
     )
 
 
-# Every company line with its verdict, reason and the five decoded fields.
-COMPANY_LINE_VERDICTS = f"""
+# Every company line with its outcome, reason and the five decoded fields.
+COMPANY_LINE_OUTCOMES = f"""
 WITH x AS (
     SELECT line_id, file, line_no, line,
            regexp_matches(line, '{_FIVE}') AS parses,
@@ -100,26 +100,26 @@ FROM x
 # Listings parsed from the company lines, with their line ids.
 VALID_COMPANY_LINES = f"""
 SELECT line_id, ticker, exchange, name, sector, industry
-FROM ({COMPANY_LINE_VERDICTS}) v WHERE status = 'valid'
+FROM ({COMPANY_LINE_OUTCOMES}) v WHERE status = 'valid'
 """
 
 # The loaded typed company table.
 LOADED_COMPANY_ROWS = f"""
 SELECT ticker, exchange, name, sector, industry
-FROM ({COMPANY_LINE_VERDICTS}) v WHERE status = 'valid'
+FROM ({COMPANY_LINE_OUTCOMES}) v WHERE status = 'valid'
 """
 
 # Listings as a profiling read gives them: the text 'N/A' read as missing everywhere.
 COMPANIES_WITH_MISSING_AS_NULL = f"""
 SELECT NULLIF(ticker, 'N/A') AS ticker, NULLIF(exchange, 'N/A') AS exchange, NULLIF(name, 'N/A') AS name,
        NULLIF(sector, 'N/A') AS sector, NULLIF(industry, 'N/A') AS industry
-FROM ({COMPANY_LINE_VERDICTS}) v WHERE status = 'valid'
+FROM ({COMPANY_LINE_OUTCOMES}) v WHERE status = 'valid'
 """
 
 # Company lines that do not parse, with the reason.
 QUARANTINED_COMPANY_LINES = f"""
 SELECT line_id, file, line_no, line, why AS reason
-FROM ({COMPANY_LINE_VERDICTS}) v WHERE status = 'malformed'
+FROM ({COMPANY_LINE_OUTCOMES}) v WHERE status = 'malformed'
 """
 
 # Per price file: valid, blank and header lines and quarantined lines per reason.
@@ -132,6 +132,6 @@ SELECT file, count(*) AS n_lines,
        count(*) FILTER (WHERE reason = 'empty_ticker') AS n_empty_ticker,
        count(*) FILTER (WHERE reason = 'bad_number') AS n_bad_number,
        count(*) FILTER (WHERE reason = 'bad_date') AS n_bad_date
-FROM ({PRICE_LINE_VERDICTS}) v
+FROM ({PRICE_LINE_OUTCOMES}) v
 GROUP BY file
 """
