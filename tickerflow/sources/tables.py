@@ -47,8 +47,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     round-robin repartition of the raw rows spreads the parsing over every core. A large feed
     already splits into many tasks and is returned unchanged, with no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def with_row_position(df: DataFrame) -> DataFrame:
