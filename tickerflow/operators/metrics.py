@@ -18,9 +18,11 @@ from tickerflow.functions import pct_change, trade_year
 
 # Prices are summed as decimals: a sum of many prices is then exact and the same in any order,
 # so totals, their means and the changes between summed closes do not move with partitioning,
-# summation order or reruns. Ten decimals carry any price exactly; 18 integer digits leave room
-# for sums of very many rows (a sum widens the type to 38 digits).
-EXACT_SUM_TYPE = "decimal(28,10)"
+# summation order or reruns. Fourteen decimals carry a price of twelve significant digits down
+# to 0.01 exactly; sums widen the type to 38 digits, leaving 24 integer digits.
+EXACT_SUM_TYPE = "decimal(30,14)"
+# Listing counts as a narrow decimal, so that multiplying an exact sum by one keeps every decimal.
+COUNT_TYPE = "decimal(5,0)"
 
 
 def exact(column: str | Column) -> Column:
@@ -29,6 +31,12 @@ def exact(column: str | Column) -> Column:
     return c.cast(EXACT_SUM_TYPE)
 
 
+def times_count(value: Column, count: str | Column) -> Column:
+    """An exact price (or exact sum of a few prices) multiplied by a listing count, without rounding."""
+    n = F.col(count) if isinstance(count, str) else count
+    return value.cast(EXACT_SUM_TYPE) * n.cast(COUNT_TYPE)
+
+
 def exact_sum(column: str | Column) -> Column:
     """Exact sum of a price column, rounded to a double once at the end."""
     return F.sum(exact(column)).cast("double")

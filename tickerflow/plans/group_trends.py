@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
-from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, rows_as_bars, with_year
+from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, rows_as_bars, times_count, with_year
 from tickerflow.operators.relational import filter_years, listing_rows
 
 
@@ -60,7 +60,7 @@ def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame
         F.sum("volume_sum").alias("volume_sum"),
         F.sum("volume_n").alias("volume_n"),
         F.sum("n_rows").alias("n_rows"),
-        F.sum(F.col("close_sum") * F.col("listings")).alias("close_total"),
+        F.sum(times_count(F.col("close_sum"), "listings")).alias("close_total"),
     )
     # grouping_id sets one bit per grouping column a set leaves out, the last column lowest:
     # series cells leave out the date (1), day cells leave out the series keys.
@@ -71,7 +71,7 @@ def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame
         return F.sum(F.when(ticker_cell, F.col(c) * F.col("listings")))
 
     def per_series_price(c: str):
-        return F.sum(F.when(ticker_cell, exact(c) * F.col("listings").cast("decimal(9,0)"))).cast("double")
+        return F.sum(F.when(ticker_cell, times_count(F.col(c), "listings"))).cast("double")
 
     out = cells.groupBy(key, "year").agg(
         per_series_price("first_close").alias("first_close_sum"),

@@ -21,11 +21,11 @@ WITH kept AS (
     FROM kept k JOIN b ON b.ticker = k.ticker AND CAST(year(k.date) AS INTEGER) = b.year
     GROUP BY b.ticker, b.year, b.vs, b.vn
 ), annual AS (
-    SELECT l.k, ty.year, CAST(sum(CAST(ty.f AS DECIMAL(28, 10))) AS DOUBLE) AS f,
-           CAST(sum(CAST(ty.la AS DECIMAL(28, 10))) AS DOUBLE) AS la, sum(ty.vs) AS vs, sum(ty.vn) AS vn
+    SELECT l.k, ty.year, CAST(sum(CAST(ty.f AS DECIMAL(30, 14))) AS DOUBLE) AS f,
+           CAST(sum(CAST(ty.la AS DECIMAL(30, 14))) AS DOUBLE) AS la, sum(ty.vs) AS vs, sum(ty.vn) AS vn
     FROM ty JOIN l ON l.ticker = ty.ticker GROUP BY l.k, ty.year
 ), daily AS (
-    SELECT l.k, kept.date, sum(CAST(kept.close AS DECIMAL(28, 10))) AS total, count(*) AS n_rows
+    SELECT l.k, kept.date, sum(CAST(kept.close AS DECIMAL(30, 14))) AS total, count(*) AS n_rows
     FROM kept JOIN l ON l.ticker = kept.ticker GROUP BY l.k, kept.date
 ), level AS (
     SELECT k, CAST(year(date) AS INTEGER) AS year, count(*) AS n_dates,

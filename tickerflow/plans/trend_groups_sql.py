@@ -20,8 +20,8 @@ WITH kept AS (
 ), ls AS (
     SELECT ticker, name FROM {companies} WHERE sector IS NOT NULL AND sector <> 'N/A'
 ), ny AS (
-    SELECT ls.name, ty.year, CAST(sum(CAST(ty.f AS DECIMAL(28, 10))) AS DOUBLE) AS f,
-           CAST(sum(CAST(ty.l AS DECIMAL(28, 10))) AS DOUBLE) AS l FROM ty JOIN ls ON ls.ticker = ty.ticker
+    SELECT ls.name, ty.year, CAST(sum(CAST(ty.f AS DECIMAL(30, 14))) AS DOUBLE) AS f,
+           CAST(sum(CAST(ty.l AS DECIMAL(30, 14))) AS DOUBLE) AS l FROM ty JOIN ls ON ls.ticker = ty.ticker
     GROUP BY ls.name, ty.year
 ), c AS (
     SELECT name, year, CAST({rounding}((l - f) / f * 100, 0) AS BIGINT) AS pct_change FROM ny WHERE f <> 0

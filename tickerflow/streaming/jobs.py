@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.functions import in_years, pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import exact, performance_columns
+from tickerflow.operators.metrics import exact, performance_columns, times_count
 from tickerflow.operators.relational import is_known, sized_for_broadcast
 from tickerflow.schemas import LINE_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
 from tickerflow.sources.price_lines import classify_price_lines
@@ -113,8 +113,8 @@ def _as_double_totals(cells: DataFrame) -> DataFrame:
 def _sector_trends_from_cells(cells: DataFrame) -> DataFrame:
     """Job 2's sector-year rows from the two kinds of state cells of ``sector_trends_stream``."""
     tickers = cells.where(F.col("kind") == F.lit("ticker")).groupBy("sector", "year").agg(
-        F.sum(exact("first_close") * F.col("listings").cast("decimal(9,0)")).cast("double").alias("first_close_sum"),
-        F.sum(exact("last_close") * F.col("listings").cast("decimal(9,0)")).cast("double").alias("last_close_sum"),
+        F.sum(times_count(F.col("first_close"), "listings")).cast("double").alias("first_close_sum"),
+        F.sum(times_count(F.col("last_close"), "listings")).cast("double").alias("last_close_sum"),
         F.sum(F.col("volume_sum") * F.col("listings")).alias("volume_sum"),
         F.sum(F.col("volume_n") * F.col("listings")).alias("volume_n"),
     )
@@ -163,7 +163,7 @@ def sector_trends_stream(
         F.min_by("close", "date").alias("first_close"),
         F.max_by("close", "date").alias("last_close"),
         F.max("listings").alias("listings"),
-        F.sum(exact("close") * F.col("listings")).alias("close_total"),
+        F.sum(times_count(F.col("close"), "listings")).alias("close_total"),
         F.sum("volume").alias("volume_sum"),
         F.count("volume").alias("volume_n"),
     )
