@@ -37,9 +37,19 @@ def times_count(value: Column, count: str | Column) -> Column:
     return value.cast(EXACT_SUM_TYPE) * n.cast(COUNT_TYPE)
 
 
+def to_double(value: str | Column) -> Column:
+    """An exact decimal as the nearest double.
+
+    The conversion goes through the decimal's text, which is parsed with correct rounding; a
+    direct cast may divide a scaled integer and round twice.
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    return c.cast("string").cast("double")
+
+
 def exact_sum(column: str | Column) -> Column:
     """Exact sum of a price column, rounded to a double once at the end."""
-    return F.sum(exact(column)).cast("double")
+    return to_double(F.sum(exact(column)))
 
 
 def _optional(df: DataFrame, aggs: list[tuple[str, Column]]) -> list[Column]:
@@ -204,4 +214,4 @@ def mean_daily_close(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     return with_year(daily).groupBy(*keys, "year").agg(
         F.count(F.lit(1)).alias("n_dates"), F.sum(exact("close_total")).alias("_total")
-    ).select(*keys, "year", "n_dates", (F.col("_total").cast("double") / F.col("n_dates")).alias("avg_daily_close"))
+    ).select(*keys, "year", "n_dates", (to_double("_total") / F.col("n_dates")).alias("avg_daily_close"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
-from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, rows_as_bars, times_count, with_year
+from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, rows_as_bars, times_count, to_double, with_year
 from tickerflow.operators.relational import filter_years, listing_rows
 
 
@@ -71,7 +71,7 @@ def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame
         return F.sum(F.when(ticker_cell, F.col(c) * F.col("listings")))
 
     def per_series_price(c: str):
-        return F.sum(F.when(ticker_cell, times_count(F.col(c), "listings"))).cast("double")
+        return to_double(F.sum(F.when(ticker_cell, times_count(F.col(c), "listings"))))
 
     out = cells.groupBy(key, "year").agg(
         per_series_price("first_close").alias("first_close_sum"),
@@ -82,7 +82,7 @@ def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame
         F.count(F.when(day_cell, F.lit(1))).alias("n_dates"),
         F.sum(F.when(day_cell, F.col("close_total"))).alias("_total"),
     )
-    return out.withColumn("avg_daily_close", F.col("_total").cast("double") / F.col("n_dates")).drop("_total")
+    return out.withColumn("avg_daily_close", to_double("_total") / F.col("n_dates")).drop("_total")
 
 
 def group_daily_totals(
@@ -153,7 +153,7 @@ def group_daily_close(
 ) -> DataFrame:
     """Per key and date: sum of the joined closes (``close_total``) and joined row count."""
     daily = group_daily_totals(prices, companies, key, start_year, end_year)
-    return daily.withColumn("close_total", F.col("close_total").cast("double"))
+    return daily.withColumn("close_total", to_double("close_total"))
 
 
 def group_mean_daily_close(

@@ -71,8 +71,8 @@ WITH kept AS (
 ), t AS (
     SELECT ticker, arg_min(close, date) AS f, arg_max(close, date) AS l FROM kept GROUP BY ticker
 ), ends AS (
-    SELECT c.name, CAST(sum(CAST(t.f AS DECIMAL(30, 14))) AS DOUBLE) AS f,
-           CAST(sum(CAST(t.l AS DECIMAL(30, 14))) AS DOUBLE) AS l, count(DISTINCT t.ticker) AS n_tickers
+    SELECT c.name, CAST(CAST(sum(CAST(CAST(t.f AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS f,
+           CAST(CAST(sum(CAST(CAST(t.l AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS l, count(DISTINCT t.ticker) AS n_tickers
     FROM t JOIN companies c ON c.ticker = t.ticker GROUP BY c.name
 ), rows AS (
     SELECT c.name, min(k.low) AS min_low, max(k.high) AS max_high, avg(k.volume) AS avg_volume

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.functions import in_years, pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import exact, performance_columns, times_count
+from tickerflow.operators.metrics import exact, performance_columns, times_count, to_double
 from tickerflow.operators.relational import is_known, sized_for_broadcast
 from tickerflow.schemas import LINE_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
 from tickerflow.sources.price_lines import classify_price_lines
@@ -107,19 +107,19 @@ def sector_daily_close_stream(
 
 
 def _as_double_totals(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("close_total", F.col("close_total").cast("double"))
+    return cells.withColumn("close_total", to_double("close_total"))
 
 
 def _sector_trends_from_cells(cells: DataFrame) -> DataFrame:
     """Job 2's sector-year rows from the two kinds of state cells of ``sector_trends_stream``."""
     tickers = cells.where(F.col("kind") == F.lit("ticker")).groupBy("sector", "year").agg(
-        F.sum(times_count(F.col("first_close"), "listings")).cast("double").alias("first_close_sum"),
-        F.sum(times_count(F.col("last_close"), "listings")).cast("double").alias("last_close_sum"),
+        to_double(F.sum(times_count(F.col("first_close"), "listings"))).alias("first_close_sum"),
+        to_double(F.sum(times_count(F.col("last_close"), "listings"))).alias("last_close_sum"),
         F.sum(F.col("volume_sum") * F.col("listings")).alias("volume_sum"),
         F.sum(F.col("volume_n") * F.col("listings")).alias("volume_n"),
     )
     days = cells.where(F.col("kind") == F.lit("day")).groupBy("sector", "year").agg(
-        (F.sum("close_total").cast("double") / F.count(F.lit(1))).alias("avg_daily_close")
+        (to_double(F.sum("close_total")) / F.count(F.lit(1))).alias("avg_daily_close")
     )
     return tickers.join(days, ["sector", "year"]).select(
         "sector",
