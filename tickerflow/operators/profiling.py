@@ -127,8 +127,12 @@ def distinct_per_group(df: DataFrame, key: str, columns: Sequence[str], missing_
     return counts.select(key, *[F.col(f"n_{c}s").cast("bigint").alias(f"n_{c}s") for c in columns])
 
 
-def approx_distinct_per_group(df: DataFrame, key: str, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Per ``key``: HyperLogLog++ estimates of the distinct non-missing values of each column."""
+def approx_distinct_per_group(df: DataFrame, key: str, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
+    """Per ``key``: HyperLogLog++ estimates of the distinct non-missing values of each column.
+
+    Each estimate keeps a fixed register array per group, so ``rsd`` trades memory per group
+    for accuracy; 0.02 keeps a few kilobytes per estimate and small counts are near exact.
+    """
     return df.groupBy(key).agg(
         *[
             F.approx_count_distinct(F.when(~_missing(c, True), F.col(c)), rsd).cast("bigint").alias(f"n_{c}s")
