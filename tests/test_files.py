@@ -73,3 +73,15 @@ def test_join_metrics_and_distinct_pairs(spark, small_dir):
     name = companies.first()["name"]
     pairs = distinct_pairs(companies, "name", name, "ticker").collect()
     assert {r["ticker"] for r in pairs} == {r["ticker"] for r in companies.where(companies.name == name).collect()}
+
+
+def test_crlf_feeds_over_several_files(spark, scratch_dir):
+    # Made-up feed split over two files with Windows line endings and a blank line.
+    folder = f"{scratch_dir}/crlf"
+    _write(folder, "a.csv", "ticker,open,close,adj_close,low,high,volume,date\r\nAAA,1,2,2,1,3,10,2016-01-04\r\n\r\n")
+    _write(folder, "b.csv", "ticker,open,close,adj_close,low,high,volume,date\r\nBBB,1,2,2,1,3,10,2016-01-05\r\nCCC,1\r\n")
+    rows = {r["ticker"]: r for r in read_price_files(spark, folder).collect()}
+    assert set(rows) == {"AAA", "BBB"} and str(rows["BBB"]["date"]) == "2016-01-05"
+    bad = price_file_quarantine(spark, folder).collect()
+    assert [(r["line"].rstrip("\r"), r["reason"]) for r in bad] == [("CCC,1", "field_count")]
+    assert bad[0]["file"].endswith("b.csv")
