@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
 from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, rows_as_bars, times_count, to_double, with_year
-from tickerflow.operators.relational import filter_years, listing_rows
+from tickerflow.operators.relational import filter_years, listing_rows, sized_for_broadcast
 
 
 def group_year_cells(
@@ -17,8 +17,8 @@ def group_year_cells(
     """Job 2 per ``key`` and year, from one scan of the prices and two shuffles.
 
     1. Price rows in range join the listing multiplicities (one row per ticker and key with
-       the number of listing rows, so a listing repeated n times counts n times); the small
-       side is broadcast by the planner.
+       the number of listing rows, so a listing repeated n times counts n times), broadcast
+       after a check of their size, so the join happens where the rows are read.
     2. One GROUPING SETS aggregation makes two kinds of cell at once: per (key, year, ticker)
        the first and last close of the year and the volume; per (key, year, date) the exact
        close total. Its map-side partial step folds each task's rows into those cells, so the
@@ -43,11 +43,11 @@ def group_year_cells(
     listings = listing_rows(companies, key, known_only).groupBy("ticker", key).agg(
         F.count(F.lit(1)).alias("listings")
     )
-    return fold_cells(bars.join(listings, "ticker"), key, ["ticker"])
+    return fold_cells(bars.join(sized_for_broadcast(listings), "ticker"), key, ["ticker"])
 
 
 def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame:
-    """Steps 3 and 4 of ``group_year_cells`` on daily bars that carry ``key``, ``year`` and ``listings``.
+    """Steps 2 and 3 of ``group_year_cells`` on bars that carry ``key``, ``year`` and ``listings``.
 
     ``ticker_keys`` identify one listed series (the ticker, or a listing id and the ticker).
     """
@@ -91,12 +91,12 @@ def group_daily_totals(
 ) -> DataFrame:
     """Per ``key`` and date: the exact sum of joined closes (``close_total``) and joined rows (``n_rows``).
 
-    Rows join the small listing table where they are read (broadcast), and the aggregation's
-    map-side partial step folds them into (key, date) totals before the shuffle.
+    Rows join the small listing table where they are read (broadcast after a size check), and
+    the aggregation's map-side partial step folds them into (key, date) totals before the shuffle.
     """
     rows = filter_years(prices, start_year, end_year).select("ticker", "date", "close")
     listings = listing_rows(companies, key, known_only)
-    return rows.join(listings, "ticker").groupBy(key, "date").agg(
+    return rows.join(sized_for_broadcast(listings), "ticker").groupBy(key, "date").agg(
         F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows")
     )
 
