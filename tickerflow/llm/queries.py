@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import line_dedup, quality_rules, sharding, url_filter
+from tickerflow.llm import license_scan, line_dedup, packing, quality_model, quality_rules, sharding, token_counts, url_filter
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
@@ -20,6 +23,44 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str) -> Path:
+    """A vocabulary file in the folder that TOKENIZER_DIR names; read by Spark's driver only."""
+    return Path(os.environ["TOKENIZER_DIR"]) / name
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens under a public vocabulary of 32,000 pieces."""
+    vocabulary = token_counts.ranked_vocabulary(tokenizer_file("piece_bpe_32k.model").read_bytes())
+    return token_counts.count_tokens(documents(spark, data_dir), "doc_id", "text", vocabulary)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the quality score of the weakly supervised classifier and its decision."""
+    return quality_model.score_quality(documents(spark, data_dir), "doc_id", "text")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, the training sequence and offset where its tokens lie."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json").read_text()
+    return packing.pack_documents(documents(spark, data_dir), "doc_id", "text", tokenizer)
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence phrases and notices found in it."""
+    found = license_scan.scan_licenses(documents(spark, data_dir), "doc_id", "text")
+
+    def labels(*spans: str):
+        names = F.concat(*[F.transform(s, lambda x: x["label"]) for s in spans])
+        return F.array_join(F.array_sort(F.array_distinct(names)), ",")
+
+    firsts = F.transform("phrases", lambda x: x["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(firsts).alias("first_word"), F.array_max(firsts).alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"), "score", "notices",
+    )
+
+
 def line_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines repeat elsewhere and are dropped, and a digest of what stays."""
     docs = documents(spark, data_dir).select("doc_id", "text")
