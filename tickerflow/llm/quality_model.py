@@ -10,50 +10,71 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
+from operator import eq
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Documents whose features train the scorer: those with the smallest hashes of their ids.
-TRAIN_DOCUMENTS = 4_000
+TRAIN_DOCUMENTS = 3_000
 FEATURES = 1 << 16
-REMEMBERED = 300_000
-HEURISTICS = ("word_length", "symbols", "shouting", "repetition", "function_words", "length")
+REMEMBERED = 500_000
+HEURISTICS = ("word_length", "symbols", "shouting", "repetition", "function_words", "variety")
+MARKS = frozenset(b"#*$%&|<>")
+FIELD = 40  # bits per count in the sums that ``WordTraits`` packs into one number
 
 
-def votes(words: list[bytes]) -> str:
+class WordTraits(dict):
+    """Per word one number that packs its length and whether it is marked, shouted or short.
+
+    Summing the numbers of a text's words gives all four totals in one pass.
+    """
+
+    def __missing__(self, word: bytes) -> int:
+        marked = word[0] in MARKS or word[-1] in MARKS
+        shouted = len(word) > 1 and word.isupper()
+        packed = len(word) | marked << FIELD | shouted << 2 * FIELD | (len(word) <= 3 and not marked) << 3 * FIELD
+        if len(self) < REMEMBERED:
+            self[word] = packed
+        return packed
+
+
+def repeat_share(words: list[bytes]) -> float:
+    """How many words only repeat the word before."""
+    return sum(map(eq, words, islice(words, 1, None))) / len(words)
+
+
+def votes(words: list[bytes], traits: WordTraits) -> str:
     """One letter per heuristic: g (good), b (bad) or - (no opinion)."""
     n = len(words)
     if not n:
-        return "-----b"
-    share = lambda test: sum(map(test, words)) / n
-    odd = share(lambda w: w[-1] in b"#*$%&|<>" or w[0] in b"#*$%&|<>")
-    loud = share(lambda w: len(w) > 1 and w.isupper())
-    mean = sum(map(len, words)) / n
-    common = Counter(words).most_common(10)
-    top, short = common[0][1] / n, share(lambda w: len(w) <= 3)
+        return "bbbbbb"
+    packed = sum(map(traits.__getitem__, words))
+    length, marked, shouted, short = ((packed >> i * FIELD & (1 << FIELD) - 1) / n for i in range(4))
+    repeats, variety = repeat_share(words), len(set(words)) / n
 
     def vote(good: bool, bad: bool) -> str:
         return "b" if bad else "g" if good else "-"
 
     return "".join([
-        vote(3 <= mean <= 9, mean < 2 or mean > 15),
-        vote(odd < 0.01, odd > 0.1),
-        vote(loud < 0.05, loud > 0.4),
-        vote(n >= 20 and top < 0.15, n >= 10 and top > 0.3),
-        vote(0.15 < short < 0.7, n >= 20 and short < 0.08),
-        vote(n >= 40, n < 10),
+        vote(3 <= length <= 9, length < 2 or length > 15),
+        vote(marked < 0.01, marked > 0.1),
+        vote(shouted < 0.05, shouted > 0.4),
+        vote(repeats < 0.03, n >= 5 and repeats > 0.2),
+        vote(0.15 < short < 0.7, n >= 30 and short < 0.08),
+        vote(n >= 30 and variety > 0.3, 30 <= n < 2000 and variety < 0.15),
     ])
 
 
 def accuracies(patterns: dict[str, int], rounds: int = 100) -> tuple[float, np.ndarray, dict[str, float]]:
     """EM for a two-class model in which heuristics err independently.
 
-    Returns the share of good documents, per heuristic the chance of each vote (g, b, -) for bad and for
-    good documents, and the probability of 'good' per pattern.
+    Returns the share of good documents, the chance of each vote (g, b) per heuristic for bad and
+    for good documents, and the probability of 'good' per pattern.
     """
     keys = sorted(patterns)
     if not keys:
@@ -66,30 +87,28 @@ def accuracies(patterns: dict[str, int], rounds: int = 100) -> tuple[float, np.n
         classes = np.stack([1 - good, good])
         prior = np.clip((classes * weight).sum(1) / weight.sum(), 1e-6, 1)
         table = np.einsum("cp,p,phv->chv", classes, weight, onehot) + 0.5
+        table[:, :, 2] = 0
         table /= table.sum(2, keepdims=True)
+        table[:, :, 2] = 1  # having no opinion says nothing about a document
         logs = np.log(prior)[:, None] + np.einsum("phv,chv->cp", onehot, np.log(table))
         good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return float(prior[1]), table, dict(zip(keys, good.tolist()))
 
 
-def word_features(word: bytes) -> list[int]:
-    """Hashed features of a word: itself, its last two characters and its shape."""
-    import xxhash
-
-    shape = bytes([65 if w.isupper() else 97 if w.isalpha() else 48 if w.isdigit() else w[0] if w[0] < 128 else 97 for w in (word[:1], word[-2:-1] or word[:1], word[-1:])])
-    return [xxhash.xxh32_intdigest(x) % FEATURES for x in (b"w" + word.lower(), b"e" + word[-2:], b"s" + shape)]
+def word_features(word: bytes) -> tuple[int, int, int]:
+    """Hashed features of a word: itself, its last two characters and whether it is shouted."""
+    shouted = len(word) > 1 and word.isupper()
+    return crc32(word.lower()) % FEATURES, crc32(word[-2:], 1) % FEATURES, crc32(b"%d" % shouted, 2) % FEATURES
 
 
 def text_features(words: list[bytes]) -> list[int]:
-    """Hashed features of a whole text: how varied its words are and how many there are."""
-    import xxhash
+    """Hashed features of a whole text: how often a word repeats the one before, and how
+    varied its words are."""
+    marks = (b"r%d" % min(4, int(20 * repeat_share(words))), b"v%d" % (10 * len(set(words)) // len(words)))
+    return [crc32(x, 3) % FEATURES for x in marks]
 
-    n = len(words)
-    marks = (b"v%d" % (10 * len(set(words)) // n if n else 0), b"n%d" % n.bit_length())
-    return [xxhash.xxh32_intdigest(x) % FEATURES for x in marks]
 
-
-def train(features: list[np.ndarray], target: np.ndarray, steps: int = 150) -> tuple[np.ndarray, float]:
+def train(features: list[np.ndarray], target: np.ndarray, steps: int = 100) -> tuple[np.ndarray, float]:
     """Logistic regression on documents given as feature ids and weights, by adaptive gradient steps."""
     sizes = np.array([len(f["id"]) for f in features])
     ids, values = np.concatenate([f["id"] for f in features]), np.concatenate([f["x"] for f in features])
@@ -130,17 +149,21 @@ def score_quality(docs: DataFrame, key: str, text: str, threshold: float = 0.5)
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
 
-    @F.pandas_udf("string")
-    def voted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: votes((t or b"").split()))
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        traits, patterns = WordTraits(), Counter()
+        for batch in batches:
+            patterns.update(votes((value.as_py() or b"").split(), traits) for value in batch.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array(list(patterns), pa.string()), pa.array(list(patterns.values()), pa.int64())], ["votes", "n"])
 
-    counted = rows.groupBy(voted("text").alias("votes")).count().collect()  # at most 3 ** 6 patterns
-    _, _, good = accuracies({r["votes"]: r["count"] for r in counted})
+    tallies = rows.select("text").mapInArrow(voted, "votes string, n bigint")
+    counted = tallies.groupBy("votes").agg(F.sum("n").alias("n")).collect()  # at most 3 ** 6 patterns
+    _, _, good = accuracies({r["votes"]: r["n"] for r in counted})
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        traits = WordTraits()
         for batch in batches:
             words = [(t or b"").split() for t in batch.column(0).to_pylist()]
-            columns = [pa.array([votes(w) for w in words]), pa.array([document_features(w).tobytes() if w else b"" for w in words], pa.binary())]
+            columns = [pa.array([votes(w, traits) for w in words]), pa.array([document_features(w).tobytes() if w else b"" for w in words], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["votes", "features"])
 
     chosen = rows.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(TRAIN_DOCUMENTS)
