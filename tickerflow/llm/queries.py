@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import license_scan, line_dedup, near_dedup, packing, quality_model, quality_rules, sharding, token_counts, url_filter
+from tickerflow.llm import decontamination, license_scan, line_dedup, near_dedup, packing, quality_model, quality_rules, sharding, token_counts, url_filter
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
@@ -44,6 +44,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.group_near_duplicates(documents(spark, data_dir), "doc_id", "text", size=2)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a passage of a benchmark item, with the item and the overlap."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontamination.find_benchmark_passages(documents(spark, data_dir), "doc_id", "text", benchmark, "item_id", "text")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, the training sequence and offset where its tokens lie."""
     tokenizer = tokenizer_file("byte_bpe_50k.json").read_text()
