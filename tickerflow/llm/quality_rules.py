@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.text import BLANK_RUN, ascii_lower, stripped
+from tickerflow.sources.tables import settle
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -110,5 +111,5 @@ def judge_quality(docs: DataFrame, text: str, thresholds=THRESHOLDS) -> DataFram
     alike.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = text_counts(docs, text).withColumn("base_failed", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & compiled(thresholds))
+    # Settled, or a later filter on the verdict would repeat the counting inside its condition.
+    return settle(text_counts(docs, text), {"base_failed": failed, "kept": ~failed & compiled(thresholds)})
