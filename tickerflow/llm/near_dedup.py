@@ -27,7 +27,9 @@ from tickerflow.llm.text import stored
 # (1 - 0.8 ** 5) ** 32, three in a million.
 BANDS, ROWS = 32, 5
 SLOTS = BANDS * ROWS
-HUBS = 3
+# Rounds in which every document meets one document of each of its bands, before all that still lie
+# apart are compared. More rounds leave fewer pairs for that last step.
+HUB_ROUNDS = 2
 REMEMBERED = 500_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BAND_FACTORS = np.arange(1, ROWS + 1, dtype=np.uint64) * GOLDEN | np.uint64(1)
@@ -162,44 +164,44 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5, p
     their union in common. Null texts and texts without words have no shingles and stay alone.
     Repeated rows belong to the same group; an empty table gives an empty result.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).cast("binary").alias("text"))
     sketches = stored(sketched(texts, size), "sketches")
     filled = sketches.where(F.col("n") > 0)
     # Equal sets: one representative each.
     classes = filled.groupBy("print").agg(F.min("doc").alias("doc"))
     leaders = filled.join(classes, ["print", "doc"], "left_semi").select("doc", "n", F.explode("bands").alias("band"))
-    first = F.xxhash64("doc")
-    shared = leaders.groupBy("band").agg(
-        F.min_by("doc", first).alias("hub"), F.min_by("n", first).alias("hub_n"), F.min("doc").alias("low"), F.max("doc").alias("high"),
-    ).where(F.col("low") < F.col("high")).select("band", "hub", "hub_n")
-    members = stored(leaders.join(shared, "band"), "members")
-
-    def alike(n, m):
-        """Sets whose sizes differ too much cannot be similar enough."""
-        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-    hubs = members.where((F.col("doc") != F.col("hub")) & alike(F.col("n"), F.col("hub_n"))).groupBy("doc").agg(
-        F.slice(F.array_sort(F.collect_set(F.struct(F.xxhash64("hub").alias("order"), "hub"))), 1, HUBS).alias("hubs"),
-    )
-    tried = hubs.select("doc", F.explode("hubs.hub").alias("hub")).select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b"))
-    tried = stored(tried.distinct(), "tried")
+    shared = leaders.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where(F.col("low") < F.col("high"))
+    members = stored(leaders.join(shared.select("band"), "band"), "members")
     sets = stored(shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), size).dropDuplicates(["doc"]), "sets")
-    links = stored(linked(tried, sets, percent), "links")
-
-    # Documents that share a band but not yet a component: compare all those outside the band's
-    # largest component with everything in the band.
-    united = components(links)
-    placed = members.join(united, "doc", "left").select("band", "doc", "n", F.coalesce("component", "doc").alias("component"))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
-    mixed_bands = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed_bands = mixed_bands.where(F.col("parts") > 1).select("band", "main")
-    open_rows = placed.join(mixed_bands, "band")
-    minor = open_rows.where(F.col("component") != F.col("main")).select("band", F.col("doc").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_component"))
-    rest = minor.join(open_rows, "band").where((F.col("x_component") != F.col("component")) & alike(F.col("x_n"), F.col("n")))
-    rest = rest.select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    late = stored(linked(rest, sets, percent), "links")
-    if not late.isEmpty():
-        united = components(united.where(F.col("doc") != F.col("component")).toDF("a", "b").union(late))
+
+    def unordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
+        """Distinct pairs of documents in different components whose sizes allow enough overlap."""
+        n, m = F.col(f"{x}_n"), F.col(f"{y}_n")
+        open_pairs = pairs.where((F.col(f"{x}_component") != F.col(f"{y}_component")) & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
+        return open_pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+    def unite(united: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = stored(linked(pairs, sets, percent), "links")
+        return united if links.isEmpty() else components(united.where(F.col("doc") != F.col("component")).toDF("a", "b").union(links))
+
+    united = spark.createDataFrame([], "doc bigint, component bigint")
+    tried = spark.createDataFrame([], "a bigint, b bigint")
+    for turn in range(HUB_ROUNDS):
+        placed = members.join(united, "doc", "left").select("band", F.col("doc").alias("x"), F.col("n").alias("x_n"), F.coalesce("component", "doc").alias("x_component"))
+        order = F.xxhash64("x", "band", F.lit(turn))
+        hubs = placed.groupBy("band").agg(*[F.min_by(f"x{part}", order).alias(f"hub{part}") for part in ("", "_n", "_component")])
+        pairs = stored(unordered(placed.join(hubs, "band"), "x", "hub").join(tried, ["a", "b"], "left_anti"), "tried")
+        tried, united = tried.union(pairs), unite(united, pairs)
+
+    # What lies outside a band's largest component is compared with everything in the band.
+    placed = members.join(united, "doc", "left").select("band", F.col("doc").alias("x"), F.col("n").alias("x_n"), F.coalesce("component", "doc").alias("x_component"))
+    sizes = placed.groupBy("band", "x_component").agg(F.count("*").alias("size"))
+    split = sizes.groupBy("band").agg(F.max_by("x_component", F.struct("size", "x_component")).alias("main"), F.count("*").alias("parts"))
+    apart = placed.join(split.where(F.col("parts") > 1).select("band", "main"), "band")
+    minor = apart.where(F.col("x_component") != F.col("main")).drop("main")
+    rest = minor.join(apart.select("band", F.col("x").alias("y"), F.col("x_n").alias("y_n"), F.col("x_component").alias("y_component")), "band")
+    united = unite(united, unordered(rest, "x", "y").join(tried, ["a", "b"], "left_anti"))
 
     groups = classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component"))
     out = sketches.select("doc", "n", F.when(F.col("n") > 0, F.col("print")).alias("print")).join(groups, "print", "left")
