@@ -5,9 +5,8 @@ from __future__ import annotations
 import os
 
 from compare import diff
-from tickerflow.operators.profiling import distinct_pairs
-from tickerflow.operators.relational import join_metrics
-from tickerflow.operators.metrics import date_bounds, price_range
+from tickerflow import jobs
+from tickerflow.sources.company_lines import parse_company_lines
 from tickerflow.sources.files import (
     company_file_quarantine,
     price_file_quarantine,
@@ -65,14 +64,21 @@ def test_csv_round_trip_keeps_values_and_nulls(spark, small_dir, scratch_dir):
     assert diff(back.collect(), prices.collect(), digits=15) is None
 
 
-def test_join_metrics_and_distinct_pairs(spark, small_dir):
-    prices = spark.read.parquet(f"{small_dir}/stock_prices.parquet")
-    joined = join_metrics([price_range(prices), date_bounds(prices)], ["ticker"])
-    assert joined.count() == prices.select("ticker").distinct().count()
+def test_listings_of_a_named_company(spark, small_dir):
     companies = spark.read.parquet(f"{small_dir}/companies.parquet")
-    name = companies.first()["name"]
-    pairs = distinct_pairs(companies, "name", name, "ticker").collect()
-    assert {r["ticker"] for r in pairs} == {r["ticker"] for r in companies.where(companies.name == name).collect()}
+    priced = companies.join(spark.read.parquet(f"{small_dir}/stock_prices.parquet").select("ticker").distinct(), "ticker", "left_semi")
+    name = priced.orderBy("name").first()["name"]
+    got = jobs.company_listings(spark, small_dir, name=name).collect()
+    want = {(r["ticker"], r["sector"], r["exchange"]) for r in priced.collect() if r["name"] == name}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_very_long_quoted_company_name(spark):
+    # Made-up listing whose name has 100,000 characters with commas and doubled quotes.
+    name = 'A,"' * 33_334
+    line = 'AAA,NYSE,"' + name.replace('"', '""') + '",ENERGY,OIL'
+    lines = spark.createDataFrame([(1, "f", 1, line)], "line_id bigint, file string, line_no int, line string")
+    assert [r["name"] for r in parse_company_lines(lines).collect()] == [name]
 
 
 def test_crlf_feeds_over_several_files(spark, scratch_dir):

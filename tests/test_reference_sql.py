@@ -71,6 +71,8 @@ CASES = [
     (jobs.price_line_validation_stream, lines_sql.VALID_PRICE_LINES, False),
     (jobs.table_shape, prof_sql.TABLE_SHAPES, False),
     (jobs.null_profile, prof_sql.NULL_PROFILE, False),
+    (jobs.dropped_tickers, prof_sql.DROPPED_TICKERS, False),
+    (jobs.suspect_prices, prof_sql.SUSPECT_PRICES, False),
     (jobs.rows_with_nulls, prof_sql.LISTINGS_MISSING_SECTOR_OR_INDUSTRY, False),
     (jobs.duplicate_keys, prof_sql.KEY_UNIQUENESS, False),
     (jobs.company_fanout, prof_sql.COMPANY_FANOUT, False),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tickerflow import jobs
 from tickerflow.operators import sampling
+from tickerflow.plans.performance import ticker_performance
+from tickerflow.schemas import PRICE_SCHEMA
 from tickerflow.operators.sampling import replicate, row_key, sample_exact, sample_fraction
 
 
@@ -95,3 +98,18 @@ def test_estimates_stay_close_to_exact_counts(spark, mid_dir):
     close = sum(all(abs(est_fan[n][f"n_{c}s"] - exact_fan[n][f"n_{c}s"]) <= 0.05 * exact_fan[n][f"n_{c}s"] for c in cols)
                 for n in exact_fan)
     assert close >= 0.95 * len(exact_fan)
+
+
+def test_price_samples_depend_only_on_rows_and_seed(spark, small_dir, scratch_dir):
+    prices = spark.read.parquet(f"{small_dir}/stock_prices.parquet")
+    prices.repartition(3).write.parquet(f"{scratch_dir}/three/stock_prices.parquet")
+    prices.orderBy("volume").coalesce(1).write.parquet(f"{scratch_dir}/one/stock_prices.parquet")
+    for job in (lambda d: jobs.sample_prices_exact(spark, d, n=500), lambda d: jobs.sample_prices_fraction(spark, d)):
+        samples = [Counter(map(tuple, job(d).collect())) for d in (small_dir, f"{scratch_dir}/three", f"{scratch_dir}/one")]
+        assert samples[0] == samples[1] == samples[2]
+
+
+def test_volumes_beyond_64_bits_have_a_mean(spark):
+    rows = [("AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 6 * 10**18, dt.date(2010, 1, d)) for d in (4, 5)]  # made-up volumes
+    prices = spark.createDataFrame(rows, PRICE_SCHEMA)
+    assert ticker_performance(prices).first()["avg_volume"] == 6e18

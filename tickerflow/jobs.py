@@ -15,7 +15,7 @@ from tickerflow.operators import profiling as prof
 from tickerflow.operators.relational import enrich_prices, filter_years, known_sector, preview, rows_at_boundary
 from tickerflow.operators.metrics import date_bounds, price_range, ticker_year_endpoints as year_endpoints
 from tickerflow.operators.metrics import volume_stats, with_year
-from tickerflow.operators.sampling import replicate, sample_exact, sample_fraction
+from tickerflow.operators.sampling import identified_rows, replicate, sample_exact, sample_fraction
 from tickerflow.plans import group_trends as g2
 from tickerflow.plans import performance as g1
 from tickerflow.plans import reports
@@ -35,8 +35,6 @@ from tickerflow.sources.tables import (
     read_lines,
     read_prices,
     scratch_table,
-    spread_small_input,
-    with_row_position,
 )
 from tickerflow.sources.files import write_csv
 from tickerflow.streaming import jobs as streams
@@ -62,8 +60,7 @@ def companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw price lines, spread over all cores when the feed arrives in too few splits to parse in parallel."""
-    return spread_small_input(read_lines(spark, _path(data_dir, "price_lines")))
+    return read_lines(spark, _path(data_dir, "price_lines"))
 
 
 def company_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,13 +466,25 @@ def max_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.max_fanout(company_fanout(spark, data_dir), "name", FANOUT_MEASURES)
 
 
-def company_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct priced (ticker, sector, exchange) of the company with the most tickers."""
+def company_listings(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The distinct priced (ticker, sector, exchange) of a company, by default the one with the most tickers."""
     priced = _priced(spark, data_dir)
+    if name is not None:
+        return priced.where(F.col("name") == F.lit(name)).select("ticker", "sector", "exchange").distinct()
     top = max_fanout(spark, data_dir).where(F.col("measure") == F.lit("ticker")).select("name")
     return priced.join(top, "name", "left_semi").select("ticker", "sector", "exchange").distinct()
 
 
+def dropped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that sector and company reports leave out, why, and the price rows lost with each."""
+    return prof.dropped_tickers(prices(spark, data_dir), companies(spark, data_dir))
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price bars whose values cannot be right, with every rule they break."""
+    return prof.suspect_prices(prices(spark, data_dir))
+
+
 def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, columns, rows with missing values and distinct keys of both inputs and their join."""
     p, c = prices(spark, data_dir), companies(spark, data_dir)
@@ -506,18 +515,24 @@ def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scaling -----------------------------------------------------------------------------------
 
 
-def _positioned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_row_position(spark.read.parquet(_path(data_dir, "stock_prices"))).select(*PRICE_COLUMNS, "_file", "_row")
+ROW_ID = ("_row_a", "_row_b")
+
+
+def _identified_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices with an id per row that depends on nothing but the rows, stored for repeated scans."""
+    path = fresh_path(spark, "identified_prices")
+    identified_rows(prices(spark, data_dir), ROW_ID).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sample_prices_exact(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, N) price rows drawn uniformly without replacement, repeatable for the seed."""
-    return sample_exact(_positioned_prices(spark, data_dir), n, seed, ("_file", "_row"))
+    return sample_exact(_identified_prices(spark, data_dir), n, seed, ROW_ID)
 
 
 def sample_prices_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each price row kept independently with probability ``fraction``."""
-    return sample_fraction(_positioned_prices(spark, data_dir), fraction, seed, ("_file", "_row")).drop("_file", "_row")
+    return sample_fraction(_identified_prices(spark, data_dir), fraction, seed, ROW_ID).drop(*ROW_ID)
 
 
 def downsample_prices(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -525,12 +540,12 @@ def downsample_prices(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
     Returns both samples, read back from the written files, labelled by ``sample``.
     """
-    source = _positioned_prices(spark, data_dir)
+    source = _identified_prices(spark, data_dir)
     total = source.count()
     out_root = fresh_path(spark, "downsample")
     parts = []
     for label, size in (("half", total // 2), ("third", total // 3)):
-        sample = sample_exact(source, size, seed, ("_file", "_row"), salt=label)
+        sample = sample_exact(source, size, seed, ROW_ID, salt=label)
         folder = f"{out_root}/{label}"
         write_csv(sample, folder)
         back = spark.read.csv(folder, header=True, schema=PRICE_SCHEMA)

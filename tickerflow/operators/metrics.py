@@ -47,6 +47,11 @@ def to_double(value: str | Column) -> Column:
     return c.cast("string").cast("double")
 
 
+def exact_total(column: str) -> Column:
+    """Sum of whole numbers whose total may outgrow 64 bits."""
+    return F.sum(F.col(column).cast("decimal(38,0)"))
+
+
 def exact_sum(column: str | Column) -> Column:
     """Exact sum of a price column, rounded to a double once at the end."""
     return to_double(F.sum(exact(column)))
@@ -74,7 +79,7 @@ def daily_bars(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFram
             [
                 ("low", F.min("low").alias("low_min")),
                 ("high", F.max("high").alias("high_max")),
-                ("volume", F.sum("volume").alias("volume_sum")),
+                ("volume", exact_total("volume").alias("volume_sum")),
                 ("volume", F.count("volume").alias("volume_n")),
             ],
         ),
@@ -126,7 +131,7 @@ def endpoint_summary(prices: DataFrame, keys: Sequence[str] = ("ticker",), ties:
                 [
                     ("low", F.min("low").alias("min_low")),
                     ("high", F.max("high").alias("max_high")),
-                    ("volume", F.sum("volume").alias("volume_sum")),
+                    ("volume", exact_total("volume").alias("volume_sum")),
                     ("volume", F.count("volume").alias("volume_n")),
                 ],
             ),
@@ -149,7 +154,7 @@ def summarize_bars(bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFr
             [
                 ("low_min", F.min("low_min").alias("min_low")),
                 ("high_max", F.max("high_max").alias("max_high")),
-                ("volume_sum", F.sum("volume_sum").alias("volume_sum")),
+                ("volume_sum", exact_total("volume_sum").alias("volume_sum")),
                 ("volume_n", F.sum("volume_n").alias("volume_n")),
             ],
         ),
@@ -189,8 +194,11 @@ def volume_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("volume").alias("n_volume"),
-        F.sum("volume").alias("total_volume"),
-    ).withColumn("avg_volume", F.try_divide(F.col("total_volume").cast("double"), F.col("n_volume")))
+        exact_total("volume").alias("total_volume"),
+    ).withColumns({
+        "avg_volume": F.try_divide(F.col("total_volume").cast("double"), F.col("n_volume")),
+        "total_volume": F.col("total_volume").cast("bigint"),
+    })
 
 
 def date_bounds(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
@@ -202,11 +210,6 @@ def date_bounds(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFra
     )
 
 
-def daily_close_total(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact sum of closes and number of rows per group and date (``close_total``, ``n_rows``)."""
-    return df.groupBy(*keys, "date").agg(F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows"))
-
-
 def mean_daily_close(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and year, the mean over dates of the daily close totals (and the date count).
 

@@ -154,6 +154,34 @@ def max_fanout(fanout: DataFrame, key: str, measures: Sequence[str]) -> DataFram
     return long.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select("measure", "name", "n")
 
 
-def distinct_pairs(df: DataFrame, key: str, value: str, column: str) -> DataFrame:
-    """The distinct (key, column) pairs of one key value, e.g. one company's tickers."""
-    return df.where(F.col(key) == F.lit(value)).select(key, column).distinct()
+def dropped_tickers(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """Tickers without prices or without a listing of known sector: reason, price rows and their dates.
+
+    Both tables are reduced to one row per ticker before they meet.
+    """
+    priced = prices.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    listed = companies.groupBy("ticker").agg(F.max(~_missing("sector", True)).alias("known"))
+    reason = F.when(F.col("n_rows").isNull(), "no_prices").when(F.col("known").isNull(), "no_listing").when(~F.col("known"), "no_sector")
+    out = priced.join(listed, "ticker", "full").select(
+        "ticker", reason.alias("reason"), F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows"), "first_date", "last_date"
+    )
+    return out.where(F.col("reason").isNotNull())
+
+
+def suspect_prices(prices: DataFrame) -> DataFrame:
+    """Bars that break a rule, with all the rules they break; a rule that needs a missing value holds.
+
+    Rows of a ticker and date are copies and count as one bar.
+    """
+    close, low, high, volume = (F.when(~F.isnan(c), F.col(c)) if c != "volume" else F.col(c) for c in ("close", "low", "high", "volume"))
+    rules = {
+        "close_not_positive": close <= 0,
+        "low_above_high": low > high,
+        "close_outside_range": ((close < low) & (close < high)) | ((close > low) & (close > high)),
+        "negative_volume": volume < 0,
+    }
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
+    marked = prices.select("ticker", "date", "close", "low", "high", "volume", broken.alias("reasons")).where(F.size("reasons") > 0)
+    return marked.groupBy("ticker", "date", "close", "low", "high", "volume", "reasons").agg(F.count(F.lit(1)).alias("n_rows"))

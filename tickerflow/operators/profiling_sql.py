@@ -11,6 +11,25 @@ UNION ALL SELECT 'joined', count(*), 12 FROM stock_prices p JOIN companies c ON
 """
 
 # Null counts per column; in companies the text 'N/A' counts as null.
+DROPPED_TICKERS = """
+WITH p AS (SELECT ticker, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date FROM stock_prices GROUP BY ticker),
+     c AS (SELECT ticker, bool_or(coalesce(sector <> 'N/A', false)) AS known FROM companies GROUP BY ticker)
+SELECT coalesce(p.ticker, c.ticker) AS ticker,
+       CASE WHEN p.ticker IS NULL THEN 'no_prices' WHEN c.ticker IS NULL THEN 'no_listing' ELSE 'no_sector' END AS reason,
+       coalesce(n_rows, 0) AS n_rows, first_date, last_date
+FROM p FULL JOIN c ON p.ticker = c.ticker
+WHERE p.ticker IS NULL OR c.ticker IS NULL OR NOT known
+"""
+
+SUSPECT_PRICES = """
+SELECT ticker, date, close, low, high, volume,
+       list_filter([CASE WHEN close <= 0 THEN 'close_not_positive' END, CASE WHEN low > high THEN 'low_above_high' END,
+                    CASE WHEN (close < low AND close < high) OR (close > low AND close > high) THEN 'close_outside_range' END,
+                    CASE WHEN volume < 0 THEN 'negative_volume' END], lambda r: r IS NOT NULL) AS reasons,
+       count(*) AS n_rows
+FROM stock_prices GROUP BY ALL HAVING len(reasons) > 0
+"""
+
 NULL_PROFILE = "\nUNION ALL\n".join(
     [
         f"SELECT 'stock_prices' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "

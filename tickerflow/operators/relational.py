@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from tickerflow.functions import in_years, trade_year
 from tickerflow.schemas import MISSING_TEXT
 
-# Largest listing table, in rows, that is shipped whole to every executor. A listing row is a
-# few hundred bytes, so this keeps a broadcast under roughly 50 MB; beyond it joins shuffle.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def filter_years(prices: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """Keep the rows dated inside an inclusive range of calendar years."""
@@ -31,24 +27,16 @@ def known_sector(companies: DataFrame, column: str = "sector") -> DataFrame:
     return companies.where(is_known(column))
 
 
-def sized_for_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension table for a broadcast join only after checking its row count.
-
-    The count is a cheap scan of the small side. Above the limit the table is returned
-    unmarked and Spark plans a shuffle join, where adaptive execution splits skewed keys.
-    """
-    return F.broadcast(df) if df.count() <= row_limit else df
-
-
 def enrich_prices(prices: DataFrame, companies: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Attach listing attributes to price rows by exact ticker; rows without a listing drop out.
 
     Every listing row with the ticker gives an output row, so a repeated listing repeats the
-    price rows, as an inner join does.
+    price rows, as an inner join does. Spark broadcasts the listings while they are smaller than
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
     listing_cols = [c for c in companies.columns if c != "ticker"] if columns is None else list(columns)
     dim = companies.select("ticker", *listing_cols)
-    return prices.join(sized_for_broadcast(dim), "ticker", "inner")
+    return prices.join(dim, "ticker", "inner")
 
 
 def listing_rows(companies: DataFrame, attribute: str, known_only: bool = True) -> DataFrame:
@@ -106,11 +94,3 @@ def top_k(df: DataFrame, k: int | None = 10, by: str = "pct_change", tie_break:
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first n rows, in a repeatable order when ``order_by`` is given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def join_metrics(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Line up several aggregates that share a single or composite key (inner joins in order)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, list(keys), "inner")
-    return out

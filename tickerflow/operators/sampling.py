@@ -1,8 +1,8 @@
 """Random samples and replication of a table, repeatable and independent of partitioning.
 
-Every row gets a pseudo-random 64-bit key, the ``xxhash64`` of a seed and the row's position
-(file and row index, or any unique key columns). Keys depend only on the seed and the data, so
-the same seed gives the same rows however Spark splits the input.
+Every row gets a pseudo-random 64-bit key, the ``xxhash64`` of a seed and the row's id (any unique
+columns, or those of ``identified_rows``). Keys depend only on the seed and the data, so the same
+seed gives the same rows however they are stored or split.
 
 * ``sample_fraction`` keeps a row when its key, scaled to [0, 1), is below the fraction.
 * ``sample_exact`` keeps the n rows with the smallest keys, which makes every set of n
@@ -30,6 +30,22 @@ def row_key(seed: int, position: Sequence[str], salt: str = "") -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in position])
 
 
+def identified_rows(df: DataFrame, names: Sequence[str], block: int = 10_000) -> DataFrame:
+    """Add two hash columns that identify each row by its values and, among equal rows, a number.
+
+    Equal rows are counted and numbered from 1, in blocks so that millions of copies of one row
+    are never in one array. The ids do not depend on files, row order or partitions.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    blocks = counted.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(_copies - 1) div {block}"))).alias("_block"))
+    first = F.col("_block") * block
+    numbered = blocks.select("*", F.explode(F.sequence(first + 1, F.least(first + block, "_copies"))).alias("_copy"))
+    # Hashes skip nulls, so each value comes with a mark that tells whether it is one.
+    values = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    ids = [F.xxhash64(F.lit(i), "_copy", *values).alias(name) for i, name in enumerate(names)]
+    return numbered.select(*df.columns, *ids)
+
+
 def sample_fraction(df: DataFrame, fraction: float, seed: int, position: Sequence[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
-from tickerflow.operators.metrics import daily_bars, exact, mean_daily_close, rows_as_bars, times_count, to_double, with_year
-from tickerflow.operators.relational import filter_years, listing_rows, sized_for_broadcast
+from tickerflow.operators.metrics import daily_bars, exact, exact_total, mean_daily_close, rows_as_bars, times_count, to_double, with_year
+from tickerflow.operators.relational import filter_years, listing_rows
 
 
 def group_year_cells(
@@ -43,7 +43,7 @@ def group_year_cells(
     listings = listing_rows(companies, key, known_only).groupBy("ticker", key).agg(
         F.count(F.lit(1)).alias("listings")
     )
-    return fold_cells(bars.join(sized_for_broadcast(listings), "ticker"), key, ["ticker"])
+    return fold_cells(bars.join(listings, "ticker"), key, ["ticker"])
 
 
 def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame:
@@ -57,7 +57,7 @@ def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame
         F.min_by("close_min", "date").alias("first_close"),
         F.max_by("close_max", "date").alias("last_close"),
         F.max("listings").alias("listings"),
-        F.sum("volume_sum").alias("volume_sum"),
+        exact_total("volume_sum").alias("volume_sum"),
         F.sum("volume_n").alias("volume_n"),
         F.sum("n_rows").alias("n_rows"),
         F.sum(times_count(F.col("close_sum"), "listings")).alias("close_total"),
@@ -91,12 +91,12 @@ def group_daily_totals(
 ) -> DataFrame:
     """Per ``key`` and date: the exact sum of joined closes (``close_total``) and joined rows (``n_rows``).
 
-    Rows join the small listing table where they are read (broadcast after a size check), and
+    Rows join the small listing table where they are read (Spark broadcasts it below its size threshold), and
     the aggregation's map-side partial step folds them into (key, date) totals before the shuffle.
     """
     rows = filter_years(prices, start_year, end_year).select("ticker", "date", "close")
     listings = listing_rows(companies, key, known_only)
-    return rows.join(sized_for_broadcast(listings), "ticker").groupBy(key, "date").agg(
+    return rows.join(listings, "ticker").groupBy(key, "date").agg(
         F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows")
     )
 
@@ -173,7 +173,7 @@ def group_year_volume(
         "year",
         "n_rows",
         F.col("volume_n").alias("n_volume"),
-        F.when(F.col("volume_n") > 0, F.col("volume_sum")).alias("total_volume"),
+        F.when(F.col("volume_n") > 0, F.col("volume_sum")).cast("bigint").alias("total_volume"),
         F.try_divide(F.col("volume_sum").cast("double"), F.col("volume_n")).alias("avg_volume"),
     )
 

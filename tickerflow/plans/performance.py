@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import endpoint_summary, exact_sum, performance_columns, with_year
+from tickerflow.operators.metrics import endpoint_summary, exact_sum, exact_total, performance_columns, with_year
 from tickerflow.operators.ranking import global_rank
 from tickerflow.operators.relational import filter_years, is_known, top_k
 
@@ -77,7 +77,7 @@ def company_performance(
         exact_sum("last_close").alias("last_sum"),
         F.min("min_low").alias("min_low"),
         F.max("max_high").alias("max_high"),
-        F.sum("volume_sum").alias("volume_sum"),
+        exact_total("volume_sum").alias("volume_sum"),
         F.sum("volume_n").alias("volume_n"),
     )
     out = per_name.select(

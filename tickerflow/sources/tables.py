@@ -39,37 +39,6 @@ def settle(df: DataFrame, columns: dict) -> DataFrame:
     return df.select("*", F.inline(F.array(one)))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a feed that arrives in fewer splits than the cluster has cores.
-
-    A feed stored as one large file with a single row group is read by one task, which would
-    then parse it alone. When the scan has fewer partitions than the default parallelism, a
-    round-robin repartition of the raw rows spreads the parsing over every core. A large feed
-    already splits into many tasks and is returned unchanged, with no extra shuffle.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        return df
-    return df.repartition(target) if splits < target else df
-
-
-def with_row_position(df: DataFrame) -> DataFrame:
-    """Add ``_file`` and ``_row`` columns that locate each row of a file-backed DataFrame.
-
-    The position comes from the file reader (path and row index within the file), so it is the
-    same however Spark splits the files into partitions.
-    """
-    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish an intermediate result under a name for SQL use."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def publish_table(df: DataFrame, table: str) -> DataFrame:
     """Drop any earlier ``table`` and recreate it from ``df``; return the stored table.
 

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.functions import in_years, pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import exact, performance_columns, times_count, to_double
-from tickerflow.operators.relational import is_known, sized_for_broadcast
+from tickerflow.operators.metrics import exact, exact_total, performance_columns, times_count, to_double
+from tickerflow.operators.relational import is_known
 from tickerflow.schemas import LINE_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
 from tickerflow.sources.price_lines import classify_price_lines
 from tickerflow.sources.tables import ensure_table, load_table
@@ -83,7 +83,7 @@ def ticker_performance_stream(
         F.max_by("close", "date").alias("last_close"),
         F.min("low").alias("min_low"),
         F.max("high").alias("max_high"),
-        F.sum("volume").alias("volume_sum"),
+        exact_total("volume").alias("volume_sum"),
         F.count("volume").alias("volume_n"),
     )
     return _complete_into_table(agg, lambda b: performance_columns(b, ("ticker",)), table, checkpoint, available_now, wait)
@@ -95,10 +95,10 @@ def sector_daily_close_stream(
 ) -> StreamingQuery:
     """Keep the sum of closes per known sector and date current in ``table``.
 
-    Each arriving row joins the static listing table (broadcast after a size check); a listing
+    Each arriving row joins the static listing table (Spark broadcasts it below its size threshold); a listing
     repeated n times counts n times. State is one row per sector and date.
     """
-    listings = sized_for_broadcast(companies.where(is_known("sector")).select("ticker", "sector"))
+    listings = companies.where(is_known("sector")).select("ticker", "sector")
     joined = prices.where(in_years(start_year, end_year)).join(listings, "ticker")
     agg = joined.groupBy("sector", "date").agg(
         F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows")
@@ -146,7 +146,7 @@ def sector_trends_stream(
     listings = companies.where(is_known("sector")).groupBy("ticker", "sector").agg(
         F.count(F.lit(1)).alias("listings")
     )
-    joined = prices.where(in_years(start_year, end_year)).join(sized_for_broadcast(listings), "ticker")
+    joined = prices.where(in_years(start_year, end_year)).join(listings, "ticker")
     kind = F.explode(F.array(F.lit("ticker"), F.lit("day")))
     cells = joined.select("*", trade_year("date").alias("year"), kind.alias("kind")).select(
         "sector",
@@ -164,7 +164,7 @@ def sector_trends_stream(
         F.max_by("close", "date").alias("last_close"),
         F.max("listings").alias("listings"),
         F.sum(times_count(F.col("close"), "listings")).alias("close_total"),
-        F.sum("volume").alias("volume_sum"),
+        exact_total("volume").alias("volume_sum"),
         F.count("volume").alias("volume_n"),
     )
     return _complete_into_table(agg, _sector_trends_from_cells, table, checkpoint, available_now, wait)
