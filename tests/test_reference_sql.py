@@ -13,6 +13,7 @@ from tickerflow.operators import profiling_sql as prof_sql
 from tickerflow.operators import relational_sql as rel_sql
 from tickerflow.plans import group_trends_sql as g2_sql
 from tickerflow.plans import performance_sql as g1_sql
+from tickerflow.plans import risk_sql
 from tickerflow.plans import trend_groups_sql as g3_sql
 from tickerflow.sources import lines_sql
 
@@ -50,6 +51,8 @@ CASES = [
     (jobs.complete_company_trends, g3_sql.COMPLETE_COMPANY_TRENDS, False),
     (jobs.ticker_change_lists, g3_sql.TICKER_CHANGE_LISTS, False),
     (jobs.rolling_trend_groups, g3_sql.ROLLING_TREND_GROUPS, False),
+    (jobs.ticker_risk_report, risk_sql.TICKER_RISK, False),
+    (jobs.sector_correlations, risk_sql.SECTOR_CORRELATIONS, False),
     (jobs.prices_in_years, rel_sql.PRICES_2008_2018, False),
     (jobs.companies_with_sector, rel_sql.LISTINGS_WITH_SECTOR, False),
     (jobs.prices_with_company, rel_sql.PRICES_WITH_LISTING, False),

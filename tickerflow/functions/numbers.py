@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +34,19 @@ def pct_change(first: Column | str, last: Column | str, unit: str = "percent") -
     raise ValueError(f"unit must be 'percent' or 'fraction', not {unit!r}")
 
 
+def round_half_even(value: Column | str, digits: int) -> Column:
+    """Round the exact value of a double; only one exactly halfway goes to the even digit.
+
+    Spark's ``bround`` rounds the shortest decimal text instead: 2.675, a double just below the
+    half, would become 2.68. Meant for finished results, as it runs in an Arrow-batched function.
+    """
+
+    def rounded(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: round(float(v), digits))
+
+    return F.when(_col(value).isNotNull(), F.pandas_udf(rounded, "double")(_col(value)))
+
+
 def round_metric(value: Column | str, mode: str | None = "half_up", digits: int = 0) -> Column:
     """Round a metric.
 

@@ -18,7 +18,7 @@ from tickerflow.operators.metrics import volume_stats, with_year
 from tickerflow.operators.sampling import identified_rows, replicate, sample_exact, sample_fraction
 from tickerflow.plans import group_trends as g2
 from tickerflow.plans import performance as g1
-from tickerflow.plans import reports
+from tickerflow.plans import reports, risk
 from tickerflow.plans import trend_groups as g3
 from tickerflow.functions import pct_change
 from tickerflow.schemas import COMPANY_COLUMNS, COMPANY_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
@@ -134,6 +134,21 @@ def ticker_performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Job 2 -------------------------------------------------------------------------------------
 
 
+def sector_trends_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 over 2008-2018 with exact halves of the yearly change rounded to the even digit."""
+    return g2.sector_trends(prices(spark, data_dir), companies(spark, data_dir), rounding="half_even")
+
+
+def sector_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of sectors moved together, month by month, over 2008-2018."""
+    return risk.sector_correlations(prices(spark, data_dir), companies(spark, data_dir))
+
+
+def ticker_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility and deepest fall from a peak per ticker over 2008-2018."""
+    return risk.ticker_risk(prices(spark, data_dir))
+
+
 def sector_trends_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 2 over 2008-2018 on the typed tables, stored as the table ``sector_trends``.
 
@@ -238,6 +253,11 @@ def trend_groups_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
     return g3.trend_groups(prices(spark, data_dir), companies(spark, data_dir), rounding="half_even")
 
 
+def company_trend_groups_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 3 over 2016-2018 within each known sector."""
+    return g3.trend_groups_by_sector(prices(spark, data_dir), companies(spark, data_dir))
+
+
 def trend_groups_by_ticker_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 3 on per-ticker change lists, from a stored joined table; stored as ``trend_groups_by_ticker``."""
     p, c = prices(spark, data_dir), companies(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
+from tickerflow.functions.numbers import round_half_even
 from tickerflow.operators.metrics import daily_bars, exact, exact_total, mean_daily_close, rows_as_bars, times_count, to_double, with_year
 from tickerflow.operators.relational import filter_years, listing_rows
 
@@ -112,19 +113,21 @@ def group_trends(
     volume_rounding: int | None = None,
     known_only: bool = True,
     ties: str = "equal",
+    rounding: str = "half_up",
 ) -> DataFrame:
     """Per ``key`` and year: ``avg_volume``, ``pct_change`` and ``avg_daily_close``.
 
     ``pct_change`` is a ratio of sums: the change between the summed first and last closes of
     the group's tickers (null when the first sum is 0), as a percent rounded half away from zero
-    to ``digits`` (``unit="fraction", digits=None`` gives the unrounded fraction).
+    to ``digits`` (``unit="fraction", digits=None`` gives the unrounded fraction); with
+    ``rounding="half_even"`` exact halves go to the even digit.
     ``avg_daily_close`` is the mean over dates of the group's summed closes, not a mean of
     closes. Rows are sorted by key and year.
     """
     cells = group_year_cells(prices, companies, key, start_year, end_year, known_only, ties)
     change = pct_change("first_close_sum", "last_close_sum", unit)
     if digits is not None:
-        change = round_metric(change, "half_up", digits)
+        change = round_half_even(change, digits) if rounding == "half_even" else round_metric(change, rounding, digits)
     avg_volume = F.try_divide(F.col("volume_sum").cast("double"), F.col("volume_n"))
     if volume_rounding is not None:
         avg_volume = F.round(avg_volume, volume_rounding)

@@ -40,7 +40,10 @@ def settle(df: DataFrame, columns: dict) -> DataFrame:
 
 
 def publish_table(df: DataFrame, table: str) -> DataFrame:
-    """Drop any earlier ``table`` and recreate it from ``df``; return the stored table.
+    """Write ``df`` to a new folder, then point ``table`` at it; return the stored table.
+
+    The table is switched only after the write has succeeded: a failed run leaves the earlier
+    contents readable. The files of earlier versions stay, for readers that still use them.
 
     Each publish writes to a new folder in the library's area of the shared checkpoint folder
     and registers it under the name, so a rerun (in this process or a new one) never collides
@@ -48,8 +51,10 @@ def publish_table(df: DataFrame, table: str) -> DataFrame:
     later steps start from files and survive the loss of the executors that computed ``df``.
     """
     spark = df.sparkSession
+    path = fresh_path(spark, "tables", table)
+    df.write.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.format("parquet").option("path", fresh_path(spark, "tables", table)).saveAsTable(table)
+    spark.catalog.createTable(table, path, source="parquet", schema=df.schema)
     return spark.table(table)
 
 
