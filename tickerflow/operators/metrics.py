@@ -114,51 +114,34 @@ def endpoint_summary(prices: DataFrame, keys: Sequence[str] = ("ticker",), ties:
     """Per group: first and last close, price range, volume totals and date range.
 
     ``first_close`` is the close on the group's earliest date and ``last_close`` on its latest.
-    With ``ties="equal"`` rows sharing a key and date are taken to be copies, and one
-    aggregation with ``min_by``/``max_by`` suffices. With ``ties="extreme"`` rows on a boundary
-    date may differ; the first close is then their smallest and the last their largest, found
-    by folding rows into daily bars first.
+    With ``ties="equal"`` rows sharing a key and date are taken to be copies. With
+    ``ties="extreme"`` rows on a boundary date may differ; the first close is then their smallest
+    and the last their largest. Both are one aggregation with one shuffle.
 
     Columns: keys, ``first_close``, ``last_close``, ``min_low``, ``max_high``, ``volume_sum``,
     ``volume_n``, ``n_rows``, ``first_date``, ``last_date``.
     """
     if ties == "equal":
-        return prices.groupBy(*keys).agg(
-            F.min_by("close", "date").alias("first_close"),
-            F.max_by("close", "date").alias("last_close"),
-            *_optional(
-                prices,
-                [
-                    ("low", F.min("low").alias("min_low")),
-                    ("high", F.max("high").alias("max_high")),
-                    ("volume", exact_total("volume").alias("volume_sum")),
-                    ("volume", F.count("volume").alias("volume_n")),
-                ],
-            ),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-    if ties == "extreme":
-        return summarize_bars(daily_bars(prices, keys), keys)
-    raise ValueError(f"ties must be 'equal' or 'extreme', not {ties!r}")
-
-
-def summarize_bars(bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """``endpoint_summary`` computed from daily bars (one row per key and date)."""
-    return bars.groupBy(*keys).agg(
-        F.min_by("close_min", "date").alias("first_close"),
-        F.max_by("close_max", "date").alias("last_close"),
+        first, last = F.min_by("close", "date"), F.max_by("close", "date")
+    elif ties == "extreme":
+        # Rows without a close come last on their date, whichever end is sought.
+        first = F.min(F.struct("date", F.col("close").isNull(), "close"))["close"]
+        last = F.max(F.struct("date", "close"))["close"]
+    else:
+        raise ValueError(f"ties must be 'equal' or 'extreme', not {ties!r}")
+    return prices.groupBy(*keys).agg(
+        first.alias("first_close"),
+        last.alias("last_close"),
         *_optional(
-            bars,
+            prices,
             [
-                ("low_min", F.min("low_min").alias("min_low")),
-                ("high_max", F.max("high_max").alias("max_high")),
-                ("volume_sum", exact_total("volume_sum").alias("volume_sum")),
-                ("volume_n", F.sum("volume_n").alias("volume_n")),
+                ("low", F.min("low").alias("min_low")),
+                ("high", F.max("high").alias("max_high")),
+                ("volume", exact_total("volume").alias("volume_sum")),
+                ("volume", F.count("volume").alias("volume_n")),
             ],
         ),
-        F.sum("n_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
