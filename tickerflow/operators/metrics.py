@@ -116,7 +116,8 @@ def endpoint_summary(prices: DataFrame, keys: Sequence[str] = ("ticker",), ties:
     ``first_close`` is the close on the group's earliest date and ``last_close`` on its latest.
     With ``ties="equal"`` rows sharing a key and date are taken to be copies. With
     ``ties="extreme"`` rows on a boundary date may differ; the first close is then their smallest
-    and the last their largest. Both are one aggregation with one shuffle.
+    and the last their largest; Spark then sorts each task's rows to fold them. Both ways are one
+    aggregation with one shuffle.
 
     Columns: keys, ``first_close``, ``last_close``, ``min_low``, ``max_high``, ``volume_sum``,
     ``volume_n``, ``n_rows``, ``first_date``, ``last_date``.
