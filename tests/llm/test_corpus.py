@@ -157,6 +157,21 @@ def test_benchmark_passages_are_found_verbatim_and_reworded(spark, texts, no_doc
     assert decontamination.find_benchmark_passages(no_docs, "doc_id", "text", benchmark, "item_id", "text").count() == 0
 
 
+def test_whole_passages_are_found_among_thousands_of_items(spark):
+    rng = np.random.default_rng(2)
+    vocabulary = np.array([f"w{i}" for i in range(4000)])
+    share = 1 / np.arange(20, 4020)
+    made_up = vocabulary[rng.choice(4000, (1000, 120), p=share / share.sum())]
+    items = []
+    for n in range(4000):
+        start, size = rng.integers(0, 104), rng.integers(10, 17)
+        items.append((n, " ".join(made_up[n % 1000, start : start + size])))
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made_up)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_benchmark_passages(table, "doc_id", "text", benchmark, "item_id", "text").collect()
+    assert {(n % 1000, n) for n, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found}
+
+
 def test_quality_model_agrees_with_held_out_labels(spark, mid_dir):
     scored = quality_model.score_quality(spark.read.parquet(f"{mid_dir}/documents.parquet"), "doc_id", "text")
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", "quality")

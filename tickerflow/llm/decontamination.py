@@ -175,9 +175,10 @@ def search_block(texts: DataFrame, items: list[tuple[int, list[bytes]]]) -> Data
                 near = np.flatnonzero(norms >= shortest)
                 if not len(near):
                     continue
-                # A copy is about as long as its original, in latent space as well.
+                # Measured by the item's length alone: a short copy fills only part of its passage, and the
+                # words around it lengthen the passage's vector.
                 dots = passages[near] @ directions.T
-                rows, queries = np.nonzero((dots >= COSINE * norms[near, None]) & (dots >= COSINE * sizes))
+                rows, queries = np.nonzero(dots >= COSINE * sizes)
                 best: dict[int, tuple[float, bool]] = {}
                 for start, n in {(int(near[r]) * HALF, int(owner[c])) for r, c in zip(rows, queries)}:
                     item = known.get(n) or known.setdefault(n, Item(items[n][1]))
