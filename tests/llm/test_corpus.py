@@ -57,6 +57,16 @@ def test_quality_counts_equal_brute_force(docs, texts, no_docs):
     assert len(judged) == len(texts) and quality_rules.judge_quality(no_docs, "text").where("kept").count() == 0
 
 
+def test_repeated_lines_count_by_their_share_of_the_text(spark):
+    body = " ".join(f"the river{i} of stone{i}" for i in range(30))
+    long_line = " ".join(f"the window{i}" for i in range(6))
+    rows = [(1, f"Read more\n{body}\nRead more"), (2, "\n".join([long_line] * 2 + [body[:40]]))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    ratio = quality_rules.measures()["repeated_lines"]
+    got = {r["doc_id"]: r for r in quality_rules.judge_quality(table, "text").select("row.doc_id", "kept", (ratio > 0.3).alias("much")).collect()}
+    assert got[1]["kept"] and not got[1]["much"] and got[2]["much"] and not got[2]["kept"]
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, texts, no_docs):
     sets = {}
     for i, t in texts.items():

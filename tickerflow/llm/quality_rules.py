@@ -24,7 +24,8 @@ STOP_WORDS = (
 )
 
 # Measure, smallest and largest value allowed (None: no bound), words a text needs for the rule
-# to apply. Ratios say little about very short texts.
+# to apply. Ratios say little about very short texts. Repeated lines count by their characters, so
+# that a short line standing twice does not outweigh a long text of few lines.
 THRESHOLDS = (
     ("mean_word_chars", 2.0, 15.0, 10),
     ("symbols_per_word", None, 0.1, 10),
@@ -45,7 +46,7 @@ def measures() -> dict[str, Column]:
         "symbols_per_word": _ratio(F.col("n_symbols"), F.col("n_words")),
         "shouted_words": _ratio(F.col("n_shouted"), F.col("n_words")),
         "stop_word_share": _ratio(F.col("n_stop_words"), F.col("n_words")),
-        "repeated_lines": _ratio(F.col("n_dup_lines"), F.col("n_lines")),
+        "repeated_lines": _ratio(F.col("dup_line_chars"), F.col("line_chars")),
     }
 
 
@@ -91,6 +92,10 @@ def text_counts(docs: DataFrame, text: str) -> DataFrame:
     out = out.select("*", F.sort_array(F.transform(twice, lambda a: a["i"])).alias("at"))
     covered = F.transform("at", lambda a, k: F.coalesce(F.least(F.lit(WINDOW), F.get(F.col("at"), k + 1) - a), F.lit(WINDOW)))
     total = F.aggregate(covered, F.lit(0).cast("bigint"), lambda s, x: s + x)
+
+    def line_chars(lines) -> Column:
+        return F.char_length(F.array_join(lines, ""))
+
     shouted = F.filter("words", lambda w: (F.char_length(w) > 1) & (F.upper(w) == w) & (F.lower(w) != w))
     stop = F.filter("words", lambda w: ascii_lower(w).isin(*STOP_WORDS))
     return out.select(
@@ -100,7 +105,8 @@ def text_counts(docs: DataFrame, text: str) -> DataFrame:
         F.col("n_symbols").cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         total.alias("n_repeat_words"),
-        F.size("lines").alias("n_lines"), F.size(shouted).alias("n_shouted"), F.size(stop).alias("n_stop_words"),
+        (line_chars("lines") - line_chars(F.array_distinct("lines"))).alias("dup_line_chars"), line_chars("lines").alias("line_chars"),
+        F.size(shouted).alias("n_shouted"), F.size(stop).alias("n_stop_words"),
     )
 
 
