@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm import decontamination, line_dedup, near_dedup, packing, quality_rules
 from tickerflow.llm.queries import tokenizer_file
-from tickerflow.llm.text import stored
+from tickerflow.llm.text import stored, stripped
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +31,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Documents without words, such as copies that lost all their lines, count as one group.
+    """
     groups = near_dedup.group_near_duplicates(docs, "doc_id", "text")
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    wordless = F.coalesce(stripped(F.col("text")), F.lit("")) == ""
+    first = docs.where(wordless).agg(F.min("doc_id")).first()[0]
+    distinct = docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    return distinct.where(~wordless | (F.col("doc_id") == F.lit(first)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

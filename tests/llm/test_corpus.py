@@ -84,6 +84,15 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts, no_docs):
     assert near_dedup.group_near_duplicates(no_docs, "doc_id", "text").count() == 0
 
 
+def test_one_document_without_words_stays(spark):
+    import corpus_pipeline
+
+    rows = [(1, "one text of its own"), (2, ""), (3, None), (4, " \n"), (5, ""), (6, "another text with other words")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()} == {1, 2, 6}
+    assert corpus_pipeline.drop_near_duplicates(spark, table.where("doc_id in (1, 6)"), "").count() == 2
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     for size in (3, 40, 3000):
