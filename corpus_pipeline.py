@@ -20,7 +20,7 @@ from tickerflow.llm.text import stored, stripped
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, those without text among them."""
-    return quality_rules.judge_quality(docs, "text").where("kept").select("row.*")
+    return quality_rules.judge_quality(docs, "text", lang="lang").where("kept").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

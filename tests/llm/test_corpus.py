@@ -67,6 +67,14 @@ def test_repeated_lines_count_by_their_share_of_the_text(spark):
     assert got[1]["kept"] and not got[1]["much"] and got[2]["much"] and not got[2]["kept"]
 
 
+def test_stop_words_are_asked_of_listed_languages_only(spark):
+    text = " ".join(f"rzeka{i} płynie{i}" for i in range(30))
+    table = spark.createDataFrame([(1, text, "pl"), (2, text, "en"), (3, text, None)], "doc_id bigint, text string, lang string")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_quality(table, "text", lang="lang").select("row.doc_id", "kept").collect()}
+    assert kept == {1: True, 2: False, 3: True}
+    assert quality_rules.judge_quality(table, "text").where("kept").count() == 0
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, texts, no_docs):
     sets = {}
     for i, t in texts.items():

@@ -15,7 +15,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
 
-# Very common words of English, German, French and Spanish; running text always holds some.
+# Very common words of these languages; running text in them always holds some.
+LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "with", "as", "was", "on", "are", "this", "be", "by", "or",
     "der", "die", "das", "und", "ist", "von", "zu", "mit", "den", "ein", "auf", "für", "nicht", "sich", "des",
@@ -45,13 +46,16 @@ def measures() -> dict[str, Column]:
         "mean_word_chars": _ratio(F.col("word_chars"), F.col("n_words")),
         "symbols_per_word": _ratio(F.col("n_symbols"), F.col("n_words")),
         "shouted_words": _ratio(F.col("n_shouted"), F.col("n_words")),
-        "stop_word_share": _ratio(F.col("n_stop_words"), F.col("n_words")),
+        "stop_word_share": F.when(F.col("n_stop_words").isNotNull(), _ratio(F.col("n_stop_words"), F.col("n_words"))),
         "repeated_lines": _ratio(F.col("dup_line_chars"), F.col("line_chars")),
     }
 
 
 def compiled(thresholds=THRESHOLDS) -> Column:
-    """One boolean expression that is true when a text keeps within every threshold."""
+    """One boolean expression that is true when a text keeps within every threshold.
+
+    A measure that is null for a text does not apply to it.
+    """
     known = measures()
     tests = []
     for name, low, high, from_words in thresholds:
@@ -60,16 +64,17 @@ def compiled(thresholds=THRESHOLDS) -> Column:
             inside = inside & (known[name] >= low)
         if high is not None:
             inside = inside & (known[name] <= high)
-        tests.append((F.col("n_words") < from_words) | inside)
+        tests.append((F.col("n_words") < from_words) | F.coalesce(inside, F.lit(True)))
     return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 
-def text_counts(docs: DataFrame, text: str) -> DataFrame:
+def text_counts(docs: DataFrame, text: str, lang: str | None = None) -> DataFrame:
     """``row`` (all input columns) and the counts that the rules use; a null text counts as empty.
 
     ``n_repeat_words`` counts the words inside windows of five words that occur at least twice
     in the text. Windows are compared through 64-bit hashes; only texts that repeat one are
-    sorted. All work stays within the row, so nothing is shuffled.
+    sorted. All work stays within the row, so nothing is shuffled. ``n_stop_words`` is null where
+    the column ``lang`` names none of LANGUAGES; without that column it is counted in every text.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     trimmed = stripped(value)
@@ -97,7 +102,9 @@ def text_counts(docs: DataFrame, text: str) -> DataFrame:
         return F.char_length(F.array_join(lines, ""))
 
     shouted = F.filter("words", lambda w: (F.char_length(w) > 1) & (F.upper(w) == w) & (F.lower(w) != w))
-    stop = F.filter("words", lambda w: ascii_lower(w).isin(*STOP_WORDS))
+    n_stop = F.size(F.filter("words", lambda w: ascii_lower(w).isin(*STOP_WORDS)))
+    if lang is not None:
+        n_stop = F.when(F.col("row")[lang].isin(*LANGUAGES), n_stop)
     return out.select(
         "row",
         F.size("words").cast("bigint").alias("n_words"),
@@ -106,16 +113,17 @@ def text_counts(docs: DataFrame, text: str) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         total.alias("n_repeat_words"),
         (line_chars("lines") - line_chars(F.array_distinct("lines"))).alias("dup_line_chars"), line_chars("lines").alias("line_chars"),
-        F.size(shouted).alias("n_shouted"), F.size(stop).alias("n_stop_words"),
+        F.size(shouted).alias("n_shouted"), n_stop.alias("n_stop_words"),
     )
 
 
-def judge_quality(docs: DataFrame, text: str, thresholds=THRESHOLDS) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str, thresholds=THRESHOLDS, lang: str | None = None) -> DataFrame:
     """``text_counts`` with ``base_failed`` (too short or too repetitive) and ``kept``.
 
     A text without words fails; an empty table gives an empty result; repeated rows are judged
-    alike.
+    alike. Stop words are asked of texts in LANGUAGES only if ``lang`` names the column with the
+    texts' language codes; without it all texts count as written in one of them.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     # Settled, or a later filter on the verdict would repeat the counting inside its condition.
-    return settle(text_counts(docs, text), {"base_failed": failed, "kept": ~failed & compiled(thresholds)})
+    return settle(text_counts(docs, text, lang), {"base_failed": failed, "kept": ~failed & compiled(thresholds)})

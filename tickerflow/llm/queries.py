@@ -81,8 +81,8 @@ def line_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts and whether the quality rules keep it."""
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    return quality_rules.judge_quality(docs, "text").select(
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    return quality_rules.judge_quality(docs, "text", lang="lang").select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
     )
 
