@@ -172,6 +172,17 @@ def test_license_notices_with_typing_errors(spark, no_docs):
     assert license_scan.scan_licenses(no_docs, "doc_id", "text").count() == 0
 
 
+def test_license_versions_are_told_apart_despite_typing_errors(spark):
+    # Made-up notices, some with typing errors.
+    gpl, apache = "Licensed under the GNU General Public License version", "Licensed under the Apache License, Version"
+    typo, slip = gpl.replace("General", "Genral"), apache.replace("Apache", "Apahce")
+    rows = {f"{gpl} 2": {"gpl-2"}, f"{gpl} 3": {"gpl-3"}, f"{typo} 2.": {"gpl-2"}, f"{typo} 3.0 applies": {"gpl-3"}, f"{gpl} 13": set(),
+            f"{apache} 2.0": {"apache-2"}, f"{slip} 2.0 (the": {"apache-2"}, f"{slip} 2": {"apache-2"}, f"{apache} 1.1": set(), f"{apache} 1.2": set()}
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = license_scan.scan_licenses(table, "doc_id", "text").collect()
+    assert {list(rows)[r["doc_id"]]: {s["label"] for s in r["notices"]} for r in found} == rows
+
+
 def test_benchmark_passages_are_found_verbatim_and_reworded(spark, texts, no_docs):
     item = "Which quiet harbour did the seventh lantern keeper describe when winter storms delayed every merchant vessel from Lisbon"
     other = "Seven grey herons watched an old ferry cross the narrow strait before sunrise on market day near Dover castle"

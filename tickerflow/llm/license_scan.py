@@ -3,6 +3,7 @@
 A notice with at most k errors still holds one of its k + 1 parts unchanged (pigeonhole). Those
 parts are the seeds: a plain substring search finds them, and only the surroundings of a hit are
 given to the ``regex`` library, whose bounded-error matching confirms the notice and its extent.
+A version number must stand there exactly, since a single character tells one licence from another.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ PHRASES = (
     ("cc by nc", "cc-by-nc"),
 )
 
-# Short notices, their licence and the most character errors that still count as a match.
+# Short notices, the version that must follow exactly (a final 0 may be missing), their licence and
+# the most character errors in the wording that still count as a match.
 NOTICES = (
-    ("released under the mit license", "mit", 3),
-    ("licensed under the apache license version 2 0", "apache-2", 4),
-    ("licensed under the gnu general public license version 3", "gpl-3", 4),
-    ("licensed under the gnu general public license version 2", "gpl-2", 0),
-    ("licensed under the mozilla public license", "mpl", 3),
-    ("redistribution and use in source and binary forms", "bsd", 4),
-    ("licensed under cc by nc 4 0", "cc-by-nc", 1),
-    ("licensed under cc by sa 4 0", "cc-by-sa", 1),
-    ("licensed under cc by 4 0", "cc-by", 1),
+    ("released under the mit license", "", "mit", 3),
+    ("licensed under the apache license version ", "2 0", "apache-2", 4),
+    ("licensed under the gnu general public license version ", "3", "gpl-3", 4),
+    ("licensed under the gnu general public license version ", "2", "gpl-2", 4),
+    ("licensed under the mozilla public license", "", "mpl", 3),
+    ("redistribution and use in source and binary forms", "", "bsd", 4),
+    ("licensed under cc by nc 4 0", "", "cc-by-nc", 1),
+    ("licensed under cc by sa 4 0", "", "cc-by-sa", 1),
+    ("licensed under cc by 4 0", "", "cc-by", 1),
 )
 
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a blank.
@@ -50,10 +52,13 @@ def compiled_notices(notices=NOTICES) -> list[tuple]:
     import regex
 
     out = []
-    for text, label, errors in notices:
+    for text, version, label, errors in notices:
         notice = text.encode()
-        pattern = regex.compile(rb"(?e)\b(?:" + regex.escape(notice, literal_spaces=True) + b"){e<=%d}" % errors)
-        out.append((label, len(notice), errors, seeds(notice, errors), pattern))
+        pattern = rb"(?e)\b(?:" + regex.escape(notice, literal_spaces=True) + b"){e<=%d}" % errors
+        if version:
+            # Not the end of a longer number, nor a number after the one that names the version.
+            pattern += rb"(?<![0-9])(?<![0-9] )" + version.removesuffix(" 0").encode() + rb"(?: 0\b)?(?![0-9])"
+        out.append((label, len(text + version), errors, seeds(notice, errors), regex.compile(pattern)))
     return out
 
 
@@ -77,7 +82,7 @@ def notice_places(line: bytes, notices: list[tuple]) -> list[tuple[str, int, int
         for offset, part in parts:
             at = -1
             while (at := line.find(part, at + 1)) >= 0:
-                windows.add((max(0, at - offset - errors - 1), at - offset + size + errors + 1))
+                windows.add((max(0, at - offset - errors - 1), at - offset + size + errors + 3))
         done = -1
         for start, end in sorted(windows):
             if start < done:
