@@ -51,6 +51,19 @@ def test_sector_report_keeps_each_sector_in_one_sorted_file(spark, mid_dir):
     assert total == len(rows)
 
 
+def test_long_report_is_in_order_over_several_files(spark):
+    rows = [([(2016, float(n))], [f"N{n}"]) for n in range(2000)]
+    groups = spark.createDataFrame(rows, "trend array<struct<year:int,pct_change:double>>, companies array<string>").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        reports.write_text_report(reports.trend_group_line(groups), "long_report", ["trend"], files=None)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = _files(spark, "long_report")
+    written = [line for f in files for line in open(f).read().splitlines()]
+    assert len(files) > 1 and written == [f"N{n},\t2016: {float(n)}%" for n in range(2000)]
+
+
 def test_trend_group_lines_name_then_years(spark, small_dir):
     groups = jobs.trend_groups(spark, small_dir)
     lines = reports.trend_groups_lines(groups).orderBy("position").collect()
