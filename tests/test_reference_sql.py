@@ -70,6 +70,7 @@ CASES = [
     (jobs.malformed_company_lines, lines_sql.QUARANTINED_COMPANY_LINES, False),
     (jobs.read_companies_inferred, lines_sql.COMPANIES_WITH_MISSING_AS_NULL, False),
     (jobs.load_price_table, lines_sql.LOADED_PRICE_ROWS, False),
+    (jobs.update_price_table, lines_sql.CURRENT_PRICE_BARS, False),
     (jobs.load_company_table, lines_sql.LOADED_COMPANY_ROWS, False),
     (jobs.price_line_validation_stream, lines_sql.VALID_PRICE_LINES, False),
     (jobs.table_shape, prof_sql.TABLE_SHAPES, False),

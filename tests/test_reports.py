@@ -6,7 +6,10 @@ import glob
 import os
 from urllib.parse import urlparse
 
+from pyspark.sql import functions as F
+
 from tickerflow import jobs
+from tickerflow.__main__ import main
 from tickerflow.functions.text import report_text_function
 from tickerflow.plans import reports
 
@@ -81,3 +84,35 @@ def test_run_all_reports_counts_what_it_wrote(spark, small_dir):
     assert again == counts
     leftovers = [t.name for t in spark.catalog.listTables() if t.name.startswith("tf_parsed")]
     assert leftovers == []
+
+
+def test_reports_straight_from_csv_files(spark, small_dir, scratch_dir, capsys):
+    """However the lines are spread over files, the written lines equal those of the parsed rows."""
+    lines = {name: jobs.price_lines(spark, small_dir) if name == "price" else jobs.company_lines(spark, small_dir) for name in ("price", "company")}
+    wanted = {
+        "ticker_performance": reports.ticker_performance_lines(jobs.ticker_performance_report(spark, small_dir)),
+        "sector_trends": reports.sector_trends_lines(jobs.sector_trends_report(spark, small_dir)),
+        "trend_groups": reports.trend_groups_lines(jobs.trend_groups_report(spark, small_dir)),
+    }
+    wanted = {(job, r["position"]): r["line"] for job, df in wanted.items() for r in df.collect()}
+    for name, df in lines.items():
+        df.select("line").repartition(3).write.text(f"{scratch_dir}/{name}")
+    got = reports.reports_from_files(spark, f"{scratch_dir}/price", f"{scratch_dir}/company")
+    assert {(r["job"], r["position"]): r["line"] for r in got.collect()} == wanted and got.count() == len(wanted)
+
+    files = [sorted(glob.glob(f"{scratch_dir}/{name}/*.txt")) for name in lines]
+    assert main(["reports", "--prices", *files[0], "--companies", *files[1]]) == 0
+    shown = capsys.readouterr().out.splitlines()
+    assert len(shown) == 3 and shown[0].startswith("ticker_performance: 10 lines in ")
+    assert {(job, r["position"]): r["line"] for job, t in reports.REPORT_TABLES.items() for r in reports.read_report(spark, t).collect()} == wanted
+
+
+def test_report_lines_keep_their_order_when_a_file_is_split(spark):
+    lines = spark.range(3000).select(F.format_string("line %05d", "id").alias("line"))
+    reports.write_text_report(lines, "split_report", ["line"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = reports.read_report(spark, "split_report").orderBy("position").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in got] == [(i + 1, f"line {i:05d}") for i in range(3000)]

@@ -25,6 +25,7 @@ from tickerflow.schemas import COMPANY_COLUMNS, COMPANY_SCHEMA, PRICE_COLUMNS, P
 from tickerflow.session import fresh_path, stable_tag, work_path
 from tickerflow.sources.company_lines import malformed_company_lines as company_quarantine
 from tickerflow.sources.company_lines import missing_as_null, parse_company_lines
+from tickerflow.sources.deliveries import apply_delivery, load_bars
 from tickerflow.sources.price_lines import malformed_price_lines as price_quarantine
 from tickerflow.sources.price_lines import feed_quality, parse_price_lines
 from tickerflow.sources.tables import (
@@ -412,6 +413,19 @@ def load_company_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(parse_company_lines(company_lines(spark, data_dir), keep=()), "listings", COMPANY_SCHEMA)
 
 
+def update_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the newest price file to the stored table of current bars, one per ticker and day.
+
+    The table is first loaded from all earlier files. The delivery then reads only its own lines
+    and the stored months it touches.
+    """
+    lines = price_lines(spark, data_dir)
+    newest = F.lit(lines.agg(F.max("file")).first()[0])
+    table = f"current_prices_{stable_tag(_path(data_dir, 'price_lines'))}"
+    load_bars(parse_price_lines(lines.where(F.col("file") < newest)), table)
+    return apply_delivery(parse_price_lines(lines.where(F.col("file") == newest)), table)
+
+
 def price_line_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw price lines with a streaming query; returns the typed rows with line ids."""
     source = _path(data_dir, "price_lines")

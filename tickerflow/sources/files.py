@@ -11,20 +11,20 @@ from tickerflow.sources.company_lines import classify_company_lines, parse_compa
 from tickerflow.sources.price_lines import classify_price_lines, parse_price_lines
 
 
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path``, with the file it came from (``file``, ``line``).
+def read_raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line of the text files under ``path`` (one path or several), with the file it came from (``file``, ``line``).
 
     Files are split across tasks by size, so a large feed is read in parallel.
     """
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
-def read_price_files(spark: SparkSession, path: str) -> DataFrame:
+def read_price_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Typed daily bars from unquoted price CSV files; blank, header and malformed lines are skipped."""
     return parse_price_lines(read_raw_lines(spark, path), keep=())
 
 
-def read_company_files(spark: SparkSession, path: str) -> DataFrame:
+def read_company_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Listings from quoted company CSV files; blank, header and unparsable lines are skipped."""
     return parse_company_lines(read_raw_lines(spark, path), keep=())
 

@@ -56,6 +56,13 @@ SELECT ticker, open, close, adj_close, low, high, volume, date
 FROM ({PRICE_LINE_OUTCOMES}) v WHERE status = 'valid'
 """
 
+# The current bar of each ticker and date: the valid line with the greatest id.
+CURRENT_PRICE_BARS = f"""
+SELECT ticker, date, open, close, adj_close, low, high, volume, line_id
+FROM ({VALID_PRICE_LINES}) v
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY line_id DESC) = 1
+"""
+
 # Non-blank, non-header price lines that fail validation, with the first reason.
 QUARANTINED_PRICE_LINES = f"""
 SELECT line_id, file, line_no, line, reason

@@ -23,7 +23,7 @@ from tickerflow.operators.metrics import exact, exact_total, performance_columns
 from tickerflow.operators.relational import is_known
 from tickerflow.schemas import LINE_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
 from tickerflow.sources.price_lines import classify_price_lines
-from tickerflow.sources.tables import ensure_table, load_table
+from tickerflow.sources.tables import ensure_partitioned_table, load_table, open_table
 
 
 def read_price_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def _run(spark: SparkSession, query: StreamingQuery, wait: bool, tables: tuple[s
 
 
 def _complete_into_table(agg: DataFrame, finish, table: str, checkpoint: str, available_now: bool, wait: bool) -> StreamingQuery:
-    ensure_table(agg.sparkSession, table, finish(agg).schema)
+    open_table(agg.sparkSession, table, finish(agg).schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         load_table(finish(batch), table, schema=None)
@@ -184,8 +184,8 @@ def price_line_validation_stream(
     batch_field = T.StructField("batch_id", T.LongType())
     rows_schema = T.StructType([T.StructField("line_id", T.LongType()), *PRICE_SCHEMA.fields, batch_field])
     bad_schema = T.StructType([*LINE_SCHEMA.fields, T.StructField("reason", T.StringType()), batch_field])
-    ensure_table(spark, rows_table, rows_schema, partitioned_by="batch_id")
-    ensure_table(spark, quarantine_table, bad_schema, partitioned_by="batch_id")
+    ensure_partitioned_table(spark, rows_table, rows_schema, "batch_id")
+    ensure_partitioned_table(spark, quarantine_table, bad_schema, "batch_id")
     classified = classify_price_lines(lines)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
