@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import decontamination, license_scan, line_dedup, near_dedup, packing, quality_model, quality_rules, sharding, token_counts, url_filter
+from tickerflow.llm import (
+    decontamination, fill_in_middle, license_scan, line_dedup, near_dedup, packing, quality_model, quality_rules, sharding, similarity_join,
+    token_counts, url_filter,
+)
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
@@ -97,3 +100,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the training shard that holds it."""
     return sharding.place_on_shards(documents(spark, data_dir), "doc_id", SHARDS)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the component of those whose three-word n-grams are at least 90 % alike."""
+    return similarity_join.join_similar(documents(spark, data_dir), "doc_id", "text", size=3, percent=90)
+
+
+def middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its text is cut for fill-in-the-middle training, and digests of the output and the text restored from it."""
+    moved = fill_in_middle.move_middles(documents(spark, data_dir), "doc_id", "text")
+    return fill_in_middle.restore_texts(moved).select(
+        "doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
