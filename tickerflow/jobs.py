@@ -8,6 +8,8 @@ in the library's area of the session's shared checkpoint folder (see ``tickerflo
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tickerflow.operators import profiling as prof
 from tickerflow.operators.relational import enrich_prices, filter_years, known_sector, preview, rows_at_boundary
 from tickerflow.operators.metrics import date_bounds, price_range, ticker_year_endpoints as year_endpoints
 from tickerflow.operators.metrics import volume_stats, with_year
-from tickerflow.operators.sampling import identified_rows, replicate, sample_exact, sample_fraction
+from tickerflow.operators.sampling import draw_exact, draw_fraction, replicate, row_counts
 from tickerflow.plans import group_trends as g2
 from tickerflow.plans import performance as g1
 from tickerflow.plans import reports, risk
@@ -264,9 +266,7 @@ def trend_groups_by_ticker_table(spark: SparkSession, data_dir: str) -> DataFram
     p, c = prices(spark, data_dir), companies(spark, data_dir)
     name, enriched = scratch_table(_enriched(p, c, 2016, 2018), "enriched_prices_2016")
     try:
-        rows = enriched.select("ticker", "date", "close")
-        listings = enriched.select("name", "ticker", "sector").distinct()
-        stored = publish_table(g3.trend_groups_by_ticker(rows, listings), "trend_groups_by_ticker")
+        stored = publish_table(g3.trend_groups_by_ticker(enriched, 3), "trend_groups_by_ticker")
     finally:
         drop_objects(spark, [name])
     return stored
@@ -440,18 +440,11 @@ def price_line_validation_stream(spark: SparkSession, data_dir: str) -> DataFram
 # Profiling ---------------------------------------------------------------------------------
 
 
-def _joined(p: DataFrame, c: DataFrame) -> DataFrame:
-    return enrich_prices(p, c)
-
-
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of both inputs and of their join on ticker."""
     p, c = prices(spark, data_dir), companies(spark, data_dir)
-    return (
-        prof.table_shape(p, "stock_prices")
-        .unionByName(prof.table_shape(c, "companies"))
-        .unionByName(prof.table_shape(_joined(p, c), "joined"))
-    )
+    shapes = [prof.table_shape(p, "stock_prices"), prof.table_shape(c, "companies"), prof.joined_shape(p, c, "ticker", "joined")]
+    return reduce(DataFrame.unionByName, shapes)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,51 +515,22 @@ def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, columns, rows with missing values and distinct keys of both inputs and their join."""
     p, c = prices(spark, data_dir), companies(spark, data_dir)
-    j = _joined(p, c)
-    na = ["sector", "industry"]
-    parts = [
-        (p, "stock_prices", ["ticker", "date"], []),
-        (c, "companies", ["ticker"], na),
-        (j, "joined", ["ticker", "date"], na),
-    ]
-    out = None
-    for df, name, keys, na_cols in parts:
-        keyed = df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(prof.any_null(df.columns, na_cols)).alias("n_null")
-        )
-        row = keyed.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
-            F.coalesce(F.sum("n_null"), F.lit(0)).cast("bigint").alias("rows_with_null"),
-            F.count(F.lit(1)).alias("distinct_keys"),
-        ).select(
-            F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"), "rows_with_null",
-            "distinct_keys",
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    return prof.profile_join(p, c, "ticker", "date", ("stock_prices", "companies", "joined"), ["sector", "industry"])
 
 
 # Scaling -----------------------------------------------------------------------------------
 
 
-ROW_ID = ("_row_a", "_row_b")
-
-
-def _identified_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices with an id per row that depends on nothing but the rows, stored for repeated scans."""
-    path = fresh_path(spark, "identified_prices")
-    identified_rows(prices(spark, data_dir), ROW_ID).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def sample_prices_exact(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, N) price rows drawn uniformly without replacement, repeatable for the seed."""
-    return sample_exact(_identified_prices(spark, data_dir), n, seed, ROW_ID)
+    rows = prices(spark, data_dir)
+    return draw_exact(rows, row_counts(rows), n, seed)
 
 
 def sample_prices_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each price row kept independently with probability ``fraction``."""
-    return sample_fraction(_identified_prices(spark, data_dir), fraction, seed, ROW_ID).drop(*ROW_ID)
+    rows = prices(spark, data_dir)
+    return draw_fraction(rows, row_counts(rows), fraction, seed)
 
 
 def downsample_prices(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -574,14 +538,13 @@ def downsample_prices(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
     Returns both samples, read back from the written files, labelled by ``sample``.
     """
-    source = _identified_prices(spark, data_dir)
-    total = source.count()
+    rows = prices(spark, data_dir)
+    counts, total = row_counts(rows), rows.count()
     out_root = fresh_path(spark, "downsample")
     parts = []
     for label, size in (("half", total // 2), ("third", total // 3)):
-        sample = sample_exact(source, size, seed, ROW_ID, salt=label)
         folder = f"{out_root}/{label}"
-        write_csv(sample, folder)
+        write_csv(draw_exact(rows, counts, size, seed, salt=label), folder)
         back = spark.read.csv(folder, header=True, schema=PRICE_SCHEMA)
         parts.append(back.select(F.lit(label).alias("sample"), *PRICE_COLUMNS))
     return parts[0].unionByName(parts[1])

@@ -14,37 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, trade_year
-
-
-# Prices are summed as decimals: a sum of many prices is then exact and the same in any order,
-# so totals, their means and the changes between summed closes do not move with partitioning,
-# summation order or reruns. Fourteen decimals carry a price of twelve significant digits down
-# to 0.01 exactly; sums widen the type to 38 digits, leaving 24 integer digits.
-EXACT_SUM_TYPE = "decimal(30,14)"
-# Listing counts as a narrow decimal, so that multiplying an exact sum by one keeps every decimal.
-COUNT_TYPE = "decimal(5,0)"
-
-
-def exact(column: str | Column) -> Column:
-    """The column as a decimal wide enough to sum prices exactly."""
-    c = F.col(column) if isinstance(column, str) else column
-    return c.cast(EXACT_SUM_TYPE)
-
-
-def times_count(value: Column, count: str | Column) -> Column:
-    """An exact price (or exact sum of a few prices) multiplied by a listing count, without rounding."""
-    n = F.col(count) if isinstance(count, str) else count
-    return value.cast(EXACT_SUM_TYPE) * n.cast(COUNT_TYPE)
-
-
-def to_double(value: str | Column) -> Column:
-    """An exact decimal as the nearest double.
-
-    The conversion goes through the decimal's text, which is parsed with correct rounding; a
-    direct cast may divide a scaled integer and round twice.
-    """
-    c = F.col(value) if isinstance(value, str) else value
-    return c.cast("string").cast("double")
+from tickerflow.functions.sums import add_parts, parts_to_double
 
 
 def exact_total(column: str) -> Column:
@@ -52,84 +22,36 @@ def exact_total(column: str) -> Column:
     return F.sum(F.col(column).cast("decimal(38,0)"))
 
 
-def exact_sum(column: str | Column) -> Column:
-    """Exact sum of a price column, rounded to a double once at the end."""
-    return to_double(F.sum(exact(column)))
-
-
 def _optional(df: DataFrame, aggs: list[tuple[str, Column]]) -> list[Column]:
     """The aggregates whose input column is present in ``df``."""
     return [agg for column, agg in aggs if column in df.columns]
 
 
-def daily_bars(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Fold the rows of each key and date into one bar.
-
-    Columns: keys, ``date``, ``n_rows``, ``close_sum`` (an exact decimal), ``close_min``,
-    ``close_max`` and, when the input has them, ``low_min``, ``high_max``, ``volume_sum``,
-    ``volume_n``. Re-sent rows are counted, so sums and counts over bars equal those over rows.
-    """
-    return prices.groupBy(*keys, "date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(exact("close")).alias("close_sum"),
-        F.min("close").alias("close_min"),
-        F.max("close").alias("close_max"),
-        *_optional(
-            prices,
-            [
-                ("low", F.min("low").alias("low_min")),
-                ("high", F.max("high").alias("high_max")),
-                ("volume", exact_total("volume").alias("volume_sum")),
-                ("volume", F.count("volume").alias("volume_n")),
-            ],
-        ),
-    )
-
-
-def rows_as_bars(prices: DataFrame) -> DataFrame:
-    """Price rows in the shape of daily bars, one bar per row, without any shuffle.
+def boundary_closes(ties: str = "equal") -> tuple[Column, Column]:
+    """Aggregates: the close on a group's earliest date and that on its latest.
 
-    Where rows sharing a ticker and date are copies, later aggregations over these one-row
-    bars give the same results as over folded bars, and their map-side partial step does the
-    folding instead of a separate shuffle.
+    With ``ties="equal"`` rows sharing a key and date are taken to be copies. With
+    ``ties="extreme"`` rows on a boundary date may differ; the first close is then their smallest
+    and the last their largest. Spark then sorts each task's rows to fold them.
     """
-    optional = []
-    if "low" in prices.columns:
-        optional.append(F.col("low").alias("low_min"))
-    if "high" in prices.columns:
-        optional.append(F.col("high").alias("high_max"))
-    if "volume" in prices.columns:
-        optional += [F.col("volume").alias("volume_sum"), F.col("volume").isNotNull().cast("bigint").alias("volume_n")]
-    return prices.select(
-        *[c for c in prices.columns if c not in ("close", "low", "high", "volume", "open", "adj_close")],
-        F.lit(1).cast("bigint").alias("n_rows"),
-        exact("close").alias("close_sum"),
-        F.col("close").alias("close_min"),
-        F.col("close").alias("close_max"),
-        *optional,
-    )
+    if ties == "equal":
+        return F.min_by("close", "date"), F.max_by("close", "date")
+    if ties == "extreme":
+        # Rows without a close come last on their date, whichever end is sought.
+        return F.min(F.struct("date", F.col("close").isNull(), "close"))["close"], F.max(F.struct("date", "close"))["close"]
+    raise ValueError(f"ties must be 'equal' or 'extreme', not {ties!r}")
 
 
 def endpoint_summary(prices: DataFrame, keys: Sequence[str] = ("ticker",), ties: str = "equal") -> DataFrame:
     """Per group: first and last close, price range, volume totals and date range.
 
     ``first_close`` is the close on the group's earliest date and ``last_close`` on its latest.
-    With ``ties="equal"`` rows sharing a key and date are taken to be copies. With
-    ``ties="extreme"`` rows on a boundary date may differ; the first close is then their smallest
-    and the last their largest; Spark then sorts each task's rows to fold them. Both ways are one
-    aggregation with one shuffle.
+    See ``boundary_closes`` for rows that share a key and date. It is one aggregation with one shuffle.
 
     Columns: keys, ``first_close``, ``last_close``, ``min_low``, ``max_high``, ``volume_sum``,
     ``volume_n``, ``n_rows``, ``first_date``, ``last_date``.
     """
-    if ties == "equal":
-        first, last = F.min_by("close", "date"), F.max_by("close", "date")
-    elif ties == "extreme":
-        # Rows without a close come last on their date, whichever end is sought.
-        first = F.min(F.struct("date", F.col("close").isNull(), "close"))["close"]
-        last = F.max(F.struct("date", "close"))["close"]
-    else:
-        raise ValueError(f"ties must be 'equal' or 'extreme', not {ties!r}")
+    first, last = boundary_closes(ties)
     return prices.groupBy(*keys).agg(
         first.alias("first_close"),
         last.alias("last_close"),
@@ -197,8 +119,8 @@ def date_bounds(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFra
 def mean_daily_close(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and year, the mean over dates of the daily close totals (and the date count).
 
-    The totals are added exactly and rounded to a double once, before the division.
+    The totals are exact sums, added exactly and rounded to a double once, before the division.
     """
     return with_year(daily).groupBy(*keys, "year").agg(
-        F.count(F.lit(1)).alias("n_dates"), F.sum(exact("close_total")).alias("_total")
-    ).select(*keys, "year", "n_dates", (to_double("_total") / F.col("n_dates")).alias("avg_daily_close"))
+        F.count(F.lit(1)).alias("n_dates"), parts_to_double(add_parts("close_total")).alias("_total")
+    ).select(*keys, "year", "n_dates", (F.col("_total") / F.col("n_dates")).alias("avg_daily_close"))

@@ -6,6 +6,7 @@ Each profile is one aggregation pass over the table (plus a small unpivot), neve
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def joined_shape(left: DataFrame, right: DataFrame, key: str, table_name: str) -> DataFrame:
+    """The shape of the inner join of two tables on ``key``, from their row counts per key: no rows are joined."""
+    counts = [df.groupBy(key).agg(F.count(F.lit(1)).alias(name)) for df, name in ((left, "n_left"), (right, "n_right"))]
+    rows = F.coalesce(F.sum(F.col("n_left") * F.col("n_right")), F.lit(0).cast("bigint"))
+    return counts[0].join(counts[1], key).agg(rows.alias("n_rows")).select(
+        F.lit(table_name).alias("table_name"), "n_rows", F.lit(len(left.columns) + len(right.columns) - 1).alias("n_columns")
+    )
+
+
 def null_profile(df: DataFrame, table_name: str, missing_text_columns: Sequence[str] = ()) -> DataFrame:
     """One row per column: ``null_count`` and ``has_nulls``.
 
@@ -62,6 +72,37 @@ def any_null(columns: Sequence[str], missing_text_columns: Sequence[str] = ()) -
     return cond
 
 
+def profile_join(
+    rows: DataFrame, listings: DataFrame, key: str, within: str, names: Sequence[str], missing_text_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Size, columns, rows with missing values and distinct keys of two tables and their join on ``key``.
+
+    ``rows`` are keyed by (``key``, ``within``), as their join is, and ``listings`` by ``key``. ``names`` label the three
+    results. Each table is folded to one line per key; the join's figures follow from these lines, since a
+    joined row lacks a value if either side does.
+    """
+    def folded(df: DataFrame, keys: list[str], side: str) -> DataFrame:
+        null = any_null(df.columns, [c for c in missing_text_columns if c in df.columns])
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if(null).alias("n_null"))
+        sums = {"n": F.sum("n"), "null": F.sum("n_null"), "keys": F.count(F.lit(1))}
+        return per_key.groupBy(key).agg(*[total.alias(f"{side}_{name}") for name, total in sums.items()])
+
+    left, right = folded(rows, [key, within], "l"), folded(listings, [key], "r")
+    complete = (F.col("l_n") - F.col("l_null")) * (F.col("r_n") - F.col("r_null"))
+    pairs = F.col("l_n") * F.col("r_n")
+    parts = [
+        (left, "l_n", "l_null", "l_keys", len(rows.columns)),
+        (right, "r_n", "r_null", "r_keys", len(listings.columns)),
+        (left.join(right, key), pairs, pairs - complete, "l_keys", len(rows.columns) + len(listings.columns) - 1),
+    ]
+    out = [
+        df.agg(*[F.coalesce(F.sum(x), F.lit(0).cast("bigint")).alias(c) for x, c in ((n, "n_rows"), (null, "rows_with_null"), (keys, "distinct_keys"))])
+        .select(F.lit(name).alias("table_name"), "n_rows", F.lit(width).alias("n_columns"), "rows_with_null", "distinct_keys")
+        for name, (df, n, null, keys, width) in zip(names, parts)
+    ]
+    return reduce(DataFrame.unionByName, out)
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """Row count against distinct key count: ``n_rows``, ``n_keys``, ``extra_rows``, ``is_unique``.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric
 from tickerflow.functions.numbers import round_half_even
-from tickerflow.operators.metrics import daily_bars, exact, exact_total, mean_daily_close, rows_as_bars, times_count, to_double, with_year
+from tickerflow.functions.sums import add_parts, exact_sum, parts_to_double, sum_parts
+from tickerflow.operators.metrics import boundary_closes, exact_total, mean_daily_close, with_year
 from tickerflow.operators.relational import filter_years, listing_rows
 
 
@@ -18,8 +19,8 @@ def group_year_cells(
     """Job 2 per ``key`` and year, from one scan of the prices and two shuffles.
 
     1. Price rows in range join the listing multiplicities (one row per ticker and key with
-       the number of listing rows, so a listing repeated n times counts n times), broadcast
-       after a check of their size, so the join happens where the rows are read.
+       the number of listing rows, so a listing repeated n times counts n times). Spark
+       broadcasts them below its size threshold, so the join happens where the rows are read.
     2. One GROUPING SETS aggregation makes two kinds of cell at once: per (key, year, ticker)
        the first and last close of the year and the volume; per (key, year, date) the exact
        close total. Its map-side partial step folds each task's rows into those cells, so the
@@ -27,41 +28,35 @@ def group_year_cells(
     3. One conditional aggregation folds the cells into one row per key and year.
 
     With ``ties="equal"`` rows sharing a ticker and date are copies. With ``ties="extreme"``
-    they may differ (raw feeds): rows are first folded into daily bars (one more shuffle) so
-    that the first close is the smallest on the first date and the last the largest on the
-    last date.
+    they may differ (raw feeds): the first close is then the smallest on the first date and the
+    last the largest on the last date.
 
     Columns: key, ``year``, ``first_close_sum``, ``last_close_sum``, ``volume_sum``,
     ``volume_n``, ``n_rows``, ``n_dates``, ``avg_daily_close``.
     """
     kept = filter_years(prices, start_year, end_year).select("ticker", "date", "close", "volume")
-    if ties == "equal":
-        bars = with_year(rows_as_bars(kept))
-    elif ties == "extreme":
-        bars = with_year(daily_bars(kept))
-    else:
-        raise ValueError(f"ties must be 'equal' or 'extreme', not {ties!r}")
     listings = listing_rows(companies, key, known_only).groupBy("ticker", key).agg(
         F.count(F.lit(1)).alias("listings")
     )
-    return fold_cells(bars.join(listings, "ticker"), key, ["ticker"])
+    return fold_cells(with_year(kept).join(listings, "ticker"), key, ["ticker"], ties)
 
 
-def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame:
-    """Steps 2 and 3 of ``group_year_cells`` on bars that carry ``key``, ``year`` and ``listings``.
+def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str], ties: str = "equal") -> DataFrame:
+    """Steps 2 and 3 of ``group_year_cells`` on price rows that carry ``key``, ``year`` and ``listings``.
 
     ``ticker_keys`` identify one listed series (the ticker, or a listing id and the ticker).
     """
     columns = [key, "year", *ticker_keys, "date"]
+    first, last = boundary_closes(ties)
     cells = joined.groupingSets([[key, "year", *ticker_keys], [key, "year", "date"]], *columns).agg(
         F.grouping_id().alias("cell"),
-        F.min_by("close_min", "date").alias("first_close"),
-        F.max_by("close_max", "date").alias("last_close"),
+        first.alias("first_close"),
+        last.alias("last_close"),
         F.max("listings").alias("listings"),
-        exact_total("volume_sum").alias("volume_sum"),
-        F.sum("volume_n").alias("volume_n"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum(times_count(F.col("close_sum"), "listings")).alias("close_total"),
+        exact_total("volume").alias("volume_sum"),
+        F.count("volume").alias("volume_n"),
+        F.count(F.lit(1)).alias("n_rows"),
+        sum_parts("close", "listings").alias("close_total"),
     )
     # grouping_id sets one bit per grouping column a set leaves out, the last column lowest:
     # series cells leave out the date (1), day cells leave out the series keys.
@@ -72,18 +67,17 @@ def fold_cells(joined: DataFrame, key: str, ticker_keys: list[str]) -> DataFrame
         return F.sum(F.when(ticker_cell, F.col(c) * F.col("listings")))
 
     def per_series_price(c: str):
-        return to_double(F.sum(F.when(ticker_cell, times_count(F.col(c), "listings"))))
+        return exact_sum(F.when(ticker_cell, F.col(c)), "listings")
 
-    out = cells.groupBy(key, "year").agg(
+    return cells.groupBy(key, "year").agg(
         per_series_price("first_close").alias("first_close_sum"),
         per_series_price("last_close").alias("last_close_sum"),
         per_series("volume_sum").alias("volume_sum"),
         per_series("volume_n").alias("volume_n"),
         per_series("n_rows").alias("n_rows"),
         F.count(F.when(day_cell, F.lit(1))).alias("n_dates"),
-        F.sum(F.when(day_cell, F.col("close_total"))).alias("_total"),
-    )
-    return out.withColumn("avg_daily_close", to_double("_total") / F.col("n_dates")).drop("_total")
+        parts_to_double(add_parts(F.when(day_cell, F.col("close_total")))).alias("_total"),
+    ).withColumn("avg_daily_close", F.col("_total") / F.col("n_dates")).drop("_total")
 
 
 def group_daily_totals(
@@ -98,7 +92,7 @@ def group_daily_totals(
     rows = filter_years(prices, start_year, end_year).select("ticker", "date", "close")
     listings = listing_rows(companies, key, known_only)
     return rows.join(listings, "ticker").groupBy(key, "date").agg(
-        F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows")
+        sum_parts("close").alias("close_total"), F.count(F.lit(1)).alias("n_rows")
     )
 
 
@@ -156,7 +150,7 @@ def group_daily_close(
 ) -> DataFrame:
     """Per key and date: sum of the joined closes (``close_total``) and joined row count."""
     daily = group_daily_totals(prices, companies, key, start_year, end_year)
-    return daily.withColumn("close_total", to_double("close_total"))
+    return daily.withColumn("close_total", parts_to_double("close_total"))
 
 
 def group_mean_daily_close(
@@ -188,8 +182,7 @@ def sector_trends_from_joined(rows: DataFrame, key: str = "sector", listing: str
     ``close``, ``volume`` and a ``listing`` id that tells repeated listings apart, so a
     ticker listed twice adds its endpoint closes twice.
     """
-    bars = with_year(rows_as_bars(rows)).withColumn("listings", F.lit(1).cast("bigint"))
-    cells = fold_cells(bars, key, [listing, "ticker"])
+    cells = fold_cells(with_year(rows).withColumn("listings", F.lit(1).cast("bigint")), key, [listing, "ticker"])
     return cells.select(
         key,
         "year",

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) stating what the Job 2 plans return, over ``stock_prices`` and ``companies``."""
 
+from tickerflow.functions.sums_sql import as_double, exact_sum, exact_total
 from tickerflow.plans.performance_sql import report_number
 from tickerflow.sources.lines_sql import LOADED_COMPANY_ROWS, LOADED_PRICE_ROWS
 
@@ -21,15 +22,15 @@ WITH kept AS (
     FROM kept k JOIN b ON b.ticker = k.ticker AND CAST(year(k.date) AS INTEGER) = b.year
     GROUP BY b.ticker, b.year, b.vs, b.vn
 ), annual AS (
-    SELECT l.k, ty.year, CAST(CAST(sum(CAST(CAST(ty.f AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS f,
-           CAST(CAST(sum(CAST(CAST(ty.la AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS la, sum(ty.vs) AS vs, sum(ty.vn) AS vn
+    SELECT l.k, ty.year, {exact_sum('ty.f')} AS f,
+           {exact_sum('ty.la')} AS la, sum(ty.vs) AS vs, sum(ty.vn) AS vn
     FROM ty JOIN l ON l.ticker = ty.ticker GROUP BY l.k, ty.year
 ), daily AS (
-    SELECT l.k, kept.date, sum(CAST(CAST(kept.close AS VARCHAR) AS DECIMAL(30, 14))) AS total, count(*) AS n_rows
+    SELECT l.k, kept.date, {exact_total('kept.close')} AS total, count(*) AS n_rows
     FROM kept JOIN l ON l.ticker = kept.ticker GROUP BY l.k, kept.date
 ), level AS (
     SELECT k, CAST(year(date) AS INTEGER) AS year, count(*) AS n_dates,
-           CAST(CAST(sum(total) AS VARCHAR) AS DOUBLE) / count(*) AS avg_daily_close
+           {as_double('sum(total)')} / count(*) AS avg_daily_close
     FROM daily GROUP BY k, year(date)
 )
 """
@@ -78,8 +79,8 @@ FROM annual a
 """
 
 # Per sector and date: sum of the joined closes and joined rows.
-SECTOR_DAILY_CLOSE_TOTAL = _group_parts("sector", _KNOWN_SECTOR) + """
-SELECT k AS sector, date, CAST(CAST(total AS VARCHAR) AS DOUBLE) AS close_total, n_rows FROM daily
+SECTOR_DAILY_CLOSE_TOTAL = _group_parts("sector", _KNOWN_SECTOR) + f"""
+SELECT k AS sector, date, {as_double('total')} AS close_total, n_rows FROM daily
 """
 
 # Per sector and year: mean of the daily close totals.

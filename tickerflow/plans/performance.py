@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import endpoint_summary, exact_sum, exact_total, performance_columns, with_year
+from tickerflow.functions.sums import exact_sum
+from tickerflow.operators.metrics import endpoint_summary, exact_total, performance_columns, with_year
 from tickerflow.operators.ranking import global_rank
 from tickerflow.operators.relational import filter_years, is_known, top_k
 

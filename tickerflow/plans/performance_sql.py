@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) stating what the Job 1 plans return, over ``stock_prices`` and ``companies``."""
 
+from tickerflow.functions.sums_sql import exact_sum
 from tickerflow.sources.lines_sql import LOADED_PRICE_ROWS
 
 # Per ticker over 2008-2018: closes on the first and last date, price range, mean volume.
@@ -65,14 +66,14 @@ FROM t
 """
 
 # Job 1 pooled per company name over every listing of its tickers.
-COMPANY_PERFORMANCE = """
+COMPANY_PERFORMANCE = f"""
 WITH kept AS (
     SELECT * FROM stock_prices WHERE date BETWEEN DATE '2008-01-01' AND DATE '2018-12-31'
 ), t AS (
     SELECT ticker, arg_min(close, date) AS f, arg_max(close, date) AS l FROM kept GROUP BY ticker
 ), ends AS (
-    SELECT c.name, CAST(CAST(sum(CAST(CAST(t.f AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS f,
-           CAST(CAST(sum(CAST(CAST(t.l AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS l, count(DISTINCT t.ticker) AS n_tickers
+    SELECT c.name, {exact_sum('t.f')} AS f,
+           {exact_sum('t.l')} AS l, count(DISTINCT t.ticker) AS n_tickers
     FROM t JOIN companies c ON c.ticker = t.ticker GROUP BY c.name
 ), rows AS (
     SELECT c.name, min(k.low) AS min_low, max(k.high) AS max_high, avg(k.volume) AS avg_volume

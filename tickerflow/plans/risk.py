@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import pct_change
-from tickerflow.operators.metrics import endpoint_summary, exact_sum
+from tickerflow.functions.sums import exact_sum
+from tickerflow.operators.metrics import endpoint_summary
 from tickerflow.operators.relational import filter_years, listing_rows
 
 # Drawdowns that differ by less than this many percent are the same.

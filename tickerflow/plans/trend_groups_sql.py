@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) stating what the Job 3 plans return, over ``stock_prices`` and ``companies``."""
 
+from tickerflow.functions.sums_sql import exact_sum
 from tickerflow.sources.lines_sql import LOADED_COMPANY_ROWS, LOADED_PRICE_ROWS
 
 
@@ -20,8 +21,8 @@ WITH kept AS (
 ), ls AS (
     SELECT ticker, name FROM {companies} WHERE sector IS NOT NULL AND sector <> 'N/A'
 ), ny AS (
-    SELECT ls.name, ty.year, CAST(CAST(sum(CAST(CAST(ty.f AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS f,
-           CAST(CAST(sum(CAST(CAST(ty.l AS VARCHAR) AS DECIMAL(30, 14))) AS VARCHAR) AS DOUBLE) AS l FROM ty JOIN ls ON ls.ticker = ty.ticker
+    SELECT ls.name, ty.year, {exact_sum('ty.f')} AS f,
+           {exact_sum('ty.l')} AS l FROM ty JOIN ls ON ls.ticker = ty.ticker
     GROUP BY ls.name, ty.year
 ), c AS (
     SELECT name, year, CAST({rounding}((l - f) / f * 100, 0) AS BIGINT) AS pct_change FROM ny WHERE f <> 0

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.functions import in_years, pct_change, round_metric, trade_year
-from tickerflow.operators.metrics import exact, exact_total, performance_columns, times_count, to_double
+from tickerflow.functions.sums import add_parts, exact_sum, parts_to_double, sum_parts
+from tickerflow.operators.metrics import exact_total, performance_columns
 from tickerflow.operators.relational import is_known
 from tickerflow.schemas import LINE_SCHEMA, PRICE_COLUMNS, PRICE_SCHEMA
 from tickerflow.sources.price_lines import classify_price_lines
@@ -101,25 +102,25 @@ def sector_daily_close_stream(
     listings = companies.where(is_known("sector")).select("ticker", "sector")
     joined = prices.where(in_years(start_year, end_year)).join(listings, "ticker")
     agg = joined.groupBy("sector", "date").agg(
-        F.sum(exact("close")).alias("close_total"), F.count(F.lit(1)).alias("n_rows")
+        sum_parts("close").alias("close_total"), F.count(F.lit(1)).alias("n_rows")
     )
     return _complete_into_table(agg, _as_double_totals, table, checkpoint, available_now, wait)
 
 
 def _as_double_totals(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("close_total", to_double("close_total"))
+    return cells.withColumn("close_total", parts_to_double("close_total"))
 
 
 def _sector_trends_from_cells(cells: DataFrame) -> DataFrame:
     """Job 2's sector-year rows from the two kinds of state cells of ``sector_trends_stream``."""
     tickers = cells.where(F.col("kind") == F.lit("ticker")).groupBy("sector", "year").agg(
-        to_double(F.sum(times_count(F.col("first_close"), "listings"))).alias("first_close_sum"),
-        to_double(F.sum(times_count(F.col("last_close"), "listings"))).alias("last_close_sum"),
+        exact_sum("first_close", "listings").alias("first_close_sum"),
+        exact_sum("last_close", "listings").alias("last_close_sum"),
         F.sum(F.col("volume_sum") * F.col("listings")).alias("volume_sum"),
         F.sum(F.col("volume_n") * F.col("listings")).alias("volume_n"),
     )
     days = cells.where(F.col("kind") == F.lit("day")).groupBy("sector", "year").agg(
-        (to_double(F.sum("close_total")) / F.count(F.lit(1))).alias("avg_daily_close")
+        (parts_to_double(add_parts("close_total")) / F.count(F.lit(1))).alias("avg_daily_close")
     )
     return tickers.join(days, ["sector", "year"]).select(
         "sector",
@@ -163,7 +164,7 @@ def sector_trends_stream(
         F.min_by("close", "date").alias("first_close"),
         F.max_by("close", "date").alias("last_close"),
         F.max("listings").alias("listings"),
-        F.sum(times_count(F.col("close"), "listings")).alias("close_total"),
+        sum_parts("close", "listings").alias("close_total"),
         exact_total("volume").alias("volume_sum"),
         F.count("volume").alias("volume_n"),
     )
