@@ -143,6 +143,14 @@ def test_patterns_cover_demand_with_little_waste():
         assert sum(n for _, n in plan) <= max((sizes * demand).sum() / 256, demand[sizes > 128].sum()) * 1.2 + 2
 
 
+def test_new_patterns_beat_filling_up_largest_first():
+    sizes, demand, room = np.array([66, 90, 100]), np.array([600, 600, 600]), 256
+    # Largest first puts two of 100 together, where nothing else fits; one of each size fills a sequence.
+    greedy = packing.largest_first(demand.astype(float), sizes, room)
+    assert np.linalg.solve(greedy, demand).sum() > 699
+    assert sum(n for _, n in packing.fill_patterns(sizes, demand, room)) <= 601
+
+
 def test_token_counts_equal_a_unigram_tokenizer(docs, texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -210,6 +218,40 @@ def test_whole_passages_are_found_among_thousands_of_items(spark):
     assert {(n % 1000, n) for n, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found}
 
 
+def test_parts_of_long_items_and_short_items_are_found(spark, texts):
+    rng = np.random.default_rng(4)
+    long_item = " ".join(f"term{n}" for n in rng.integers(0, 900, 100))  # made-up words
+    short = "copper kettles sing above the winter stove"
+    part = " ".join(long_item.split()[23:73])
+    rows = [(f"doc-{i}", t) for i, t in texts.items()] + [("part", f"{texts[2]} {part} {texts[3]}"), ("phrase", f"{texts[4]} {short.title()}, {texts[5]}")]
+    rows += [("near", texts[6] + " copper kettles sing above the stove"), ("less", f"{texts[7]} {' '.join(long_item.split()[:12])}")]
+    table = spark.createDataFrame(rows, "id string, text string")
+    benchmark = spark.createDataFrame([("long", long_item), ("short", short), (None, long_item)], "id string, text string")
+    found = decontamination.find_benchmark_passages(table, "id", "text", benchmark, "id", "text")
+    assert {(r["id"], r["benchmark_id"]) for r in found.collect()} == {("part", "long"), ("phrase", "short")}
+    only = decontamination.find_benchmark_passages(table, "id", "text", benchmark.where("id = 'short'"), "id", "text")
+    assert [r["id"] for r in only.collect()] == ["phrase"]
+
+
+def test_reworded_copies_of_given_items_are_recalled(spark, mid_dir):
+    """Every benchmark item with each ninth word replaced, inside other text."""
+    rng = np.random.default_rng(7)
+    items = spark.read.parquet(f"{mid_dir}/benchmark.parquet").where("text IS NOT NULL").collect()
+    other = [f"filler{n}" for n in range(3000)]
+    rows, wanted = [], set()
+    for turn in range(3):
+        for r in items:
+            w = r["text"].split()
+            for i in range(int(rng.integers(0, 9)), len(w), 9):
+                w[i] = str(rng.choice(other))
+            rows.append((len(rows), " ".join([*rng.choice(other, 40), *w, *rng.choice(other, 40)])))
+            wanted.add((len(rows) - 1, r["item_id"]))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    benchmark = spark.read.parquet(f"{mid_dir}/benchmark.parquet")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_passages(table, "doc_id", "text", benchmark, "item_id", "text").collect()}
+    assert len(found & wanted) >= 0.9 * len(wanted)
+
+
 def test_quality_model_agrees_with_held_out_labels(spark, mid_dir):
     scored = quality_model.score_quality(spark.read.parquet(f"{mid_dir}/documents.parquet"), "doc_id", "text")
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", "quality")

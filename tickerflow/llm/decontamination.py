@@ -4,7 +4,9 @@ Items and documents are cut into overlapping passages and weighted by TF-IDF, wi
 frequencies from the whole corpus. A randomised singular value decomposition, computed by Spark
 tasks, gives a latent space of few dimensions in which every passage of every document is
 compared with every benchmark passage by cosine. Close ones are checked on their words: the
-longest common subsequence with the item, and whether the item's answer (its last words) is there.
+longest common subsequence with the benchmark passage, and whether the item's answer (its last words)
+is there. Every passage of an item counts by itself, so part of a long item is enough. Items of a few
+words only are sought as exact phrases.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tickerflow.llm.license_scan import WORD_BYTES
 
@@ -26,10 +29,11 @@ COSINE = 0.45
 # Words in a larger share of the documents say little and get no weight, except the rarest few of
 # each benchmark passage, so that every passage can be found.
 COMMON, RAREST = 0.03, 5
-# Share of the item's words that must appear in order: alone, or together with its answer.
+# Share of a passage's words that must appear in order: alone, or together with the item's answer.
 OVERLAP, OVERLAP_WITH_ANSWER = 0.8, 0.6
 ANSWER = 5
-MIN_WORDS = 8
+# Items under MIN_WORDS words are phrases; those under PHRASE_WORDS words occur by chance.
+MIN_WORDS, PHRASE_WORDS = 8, 5
 ITEMS_AT_ONCE = 5_000
 
 
@@ -119,17 +123,37 @@ def common_subsequence(masks: dict[bytes, int], size: int, words: Sequence[bytes
     return size - row.bit_count()
 
 
-class Item:
-    """What the word check needs to know of a benchmark item."""
+class Passage:
+    """What the word check needs to know of a benchmark passage."""
 
-    def __init__(self, words: list[bytes]):
+    def __init__(self, words: list[bytes], answer: list[bytes]):
         self.size, self.masks = len(words), {}
         for i, word in enumerate(words):
             self.masks[word] = self.masks.get(word, 0) | 1 << i
-        self.answer = b" " + b" ".join(words[-ANSWER:]) + b" "
+        self.answer = b" " + b" ".join(answer) + b" " if answer else None
 
-    def check(self, words: list[bytes]) -> tuple[float, bool]:
-        return common_subsequence(self.masks, self.size, words) / self.size, self.answer in b" " + b" ".join(words) + b" "
+    def check(self, words: list[bytes]) -> tuple[float, bool] | None:
+        """The share of the passage's words found in order, and whether the answer is there; None if that is too little."""
+        overlap = common_subsequence(self.masks, self.size, words) / self.size
+        if overlap < OVERLAP_WITH_ANSWER:
+            return None
+        answered = self.answer is not None and self.answer in b" " + b" ".join(words) + b" "
+        return (overlap, answered) if answered or overlap >= OVERLAP else None
+
+
+class Phrases:
+    """Short items, each found by its rarest word."""
+
+    def __init__(self, phrases: list[tuple[int, list[bytes], bytes]], index: dict[bytes, int]):
+        self.rarest = np.zeros(len(index) + 1, bool)  # the last entry stands for words outside the index
+        self.starting: dict[bytes, list[tuple[int, int, list[bytes]]]] = {}
+        for n, phrase, word in phrases:
+            self.rarest[index[word]] = True
+            self.starting.setdefault(word, []).append((n, phrase.index(word), phrase))
+
+    def find(self, words: list[bytes], ids: np.ndarray) -> set[int]:
+        places = np.flatnonzero(self.rarest[ids])
+        return {n for i in places for n, at, phrase in self.starting[words[i]] if i >= at and words[i - at : i - at + len(phrase)] == phrase}
 
 
 def passage_vectors(ids: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -148,70 +172,94 @@ def search_block(texts: DataFrame, items: list[tuple[int, list[bytes]]]) -> Data
     spark = texts.sparkSession
     every = {w: i for i, w in enumerate(sorted({w for _, words in items for w in words}))}
     total, frequency = document_frequencies(texts.select("text"), every)
-    passages = [(n, passage) for n, (_, words) in enumerate(items) for passage in item_passages(words)]
-    telling = {w for w, i in every.items() if frequency[i] <= COMMON * total}
-    for _, passage in passages:
+    passages, phrases = [], []
+    for n, (_, words) in enumerate(items):
+        if len(words) < MIN_WORDS:
+            phrases.append((n, words, min(words, key=lambda w: (frequency[every[w]], w))))
+            continue
+        parts = item_passages(words)
+        passages += [(n, part, words[-ANSWER:] if part is parts[-1] else []) for part in parts]
+    telling = {w for w, i in every.items() if frequency[i] <= COMMON * total} | {word for *_, word in phrases}
+    for _, passage, _ in passages:
         telling.update(sorted(set(passage), key=lambda w: (frequency[every[w]], w))[:RAREST])
     vocabulary = {w: i for i, w in enumerate(sorted(telling))}
     weights = np.array([np.log((1 + total) / (1 + frequency[every[w]])) + 0.01 for w in vocabulary])
-    queries = [(n, [vocabulary[w] for w in passage if w in vocabulary]) for n, passage in passages]
+    queries = [(n, [vocabulary[w] for w in passage if w in vocabulary]) for n, passage, _ in passages]
     basis = latent_basis(spark.createDataFrame([(q,) for _, q in queries], "words array<int>").coalesce(8), weights)
     basis = (basis * weights[:, None]).astype("f4")
-    vectors = np.stack([basis[q].sum(0) for _, q in queries])
+    vectors = np.array([basis[q].sum(0) for _, q in queries], "f4").reshape(-1, basis.shape[1])
     sizes = np.maximum(np.sqrt((vectors**2).sum(1)), 1e-9)
-    shared = spark.sparkContext.broadcast((vocabulary, basis, vectors / sizes[:, None], sizes, np.array([n for n, _ in queries]), items))
+    names = [item for item, _ in items]
+    shared = spark.sparkContext.broadcast((vocabulary, basis, vectors / sizes[:, None], sizes, passages, phrases, names))
+
+    text_ids = [texts.schema["doc"].dataType == StringType(), isinstance(names[0], str)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, basis, directions, sizes, owner, items = shared.value
-        known: dict[int, Item] = {}
-        shortest = COSINE * sizes.min()
+        index, basis, directions, sizes, passages, phrases, names = shared.value
+        known: dict[int, Passage] = {}
+        short = Phrases(phrases, index)
+        shortest = COSINE * sizes.min(initial=np.inf)
         for batch in batches:
             found = []
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = words_of(value.as_py())
                 ids = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
-                passages = passage_vectors(ids, basis)
-                norms = np.sqrt((passages**2).sum(1))
-                near = np.flatnonzero(norms >= shortest)
-                if not len(near):
-                    continue
-                # Measured by the item's length alone: a short copy fills only part of its passage, and the
-                # words around it lengthen the passage's vector.
-                dots = passages[near] @ directions.T
-                rows, queries = np.nonzero(dots >= COSINE * sizes)
-                best: dict[int, tuple[float, bool]] = {}
-                for start, n in {(int(near[r]) * HALF, int(owner[c])) for r, c in zip(rows, queries)}:
-                    item = known.get(n) or known.setdefault(n, Item(items[n][1]))
-                    checked = item.check(words[max(0, start - item.size) : start + 2 * HALF + item.size])
-                    best[n] = max(best.get(n, (0.0, False)), checked)
-                found += [(doc, items[n][0], o, a) for n, (o, a) in best.items() if o >= (OVERLAP_WITH_ANSWER if a else OVERLAP)]
+                best = dict.fromkeys(short.find(words, ids), (1.0, True))
+                vectors = passage_vectors(ids, basis)
+                near = np.flatnonzero(np.sqrt((vectors**2).sum(1)) >= shortest)
+                # A long text is compared in slices, so that the products stay small.
+                for slice_start in range(0, len(near), 1024):
+                    rows = near[slice_start : slice_start + 1024]
+                    # Measured by the item's length alone: a short copy fills only part of its passage, and the
+                    # words around it lengthen the passage's vector.
+                    for r, c in zip(*np.nonzero(vectors[rows] @ directions.T >= COSINE * sizes)):
+                        n, part, answer = passages[c]
+                        passage = known.get(c) or known.setdefault(c, Passage(part, answer))
+                        start = int(rows[r]) * HALF
+                        checked = passage.check(words[max(0, start - passage.size) : start + 2 * HALF + passage.size])
+                        if checked:
+                            best[n] = max(best.get(n, checked), checked)
+                found += [(doc, names[n], *x) for n, x in best.items()]
             columns = list(zip(*found)) or [[]] * 4
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+            kinds = (*[pa.string() if text else pa.int64() for text in text_ids], pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "item", "overlap", "answer_found"])
 
-    return texts.mapInArrow(search, "doc bigint, item bigint, overlap double, answer_found boolean")
+    return texts.mapInArrow(search, found_schema(*text_ids))
+
+
+def found_schema(text_docs: bool, text_items: bool) -> str:
+    doc, item = ("string" if text else "bigint" for text in (text_docs, text_items))
+    return f"doc {doc}, item {item}, overlap double, answer_found boolean"
+
+
+def id_column(df: DataFrame, key: str) -> Column:
+    """The key as a 64-bit number if it is a whole number, else as text."""
+    return F.col(key).cast("bigint" if isinstance(df.schema[key].dataType, IntegralType) else "string")
 
 
 def find_benchmark_passages(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_key: str, item_text: str) -> DataFrame:
     """One row per document and benchmark item found in it: key, item key, overlap, answer_found.
 
-    Items are taken in blocks of bounded size, each compared with all documents, so a benchmark of
-    any size works. Items under MIN_WORDS words occur by chance and are left out. Null and empty
-    texts match nothing; an empty benchmark or corpus gives an empty result.
+    ``overlap`` is the share of the words of the item's best passage that stand in the document in order. Items
+    are taken in blocks of bounded size, each compared with all documents, so a benchmark of any size
+    works. Items under PHRASE_WORDS words occur by chance and are left out. Null and empty texts match
+    nothing; an empty benchmark or corpus gives an empty result. Ids may be numbers or text; if both
+    keys have one name, the item's is prefixed with ``benchmark_``.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).cast("binary").alias("text"))
-    items = benchmark.select(F.col(item_key).cast("bigint"), F.col(item_text).cast("binary")).toLocalIterator()
+    texts = docs.select(id_column(docs, key).alias("doc"), F.col(text).cast("binary").alias("text"))
+    items = benchmark.select(id_column(benchmark, item_key), F.col(item_text).cast("binary")).toLocalIterator()
     parts, block = [], []
     for item, value in items:
         words = words_of(value)
-        if len(words) >= MIN_WORDS:
+        if len(words) >= PHRASE_WORDS and item is not None:
             block.append((item, words))
         if len(block) == ITEMS_AT_ONCE:
             parts.append(search_block(texts, block))
             block = []
     if block:
         parts.append(search_block(texts, block))
-    found = docs.sparkSession.createDataFrame([], "doc bigint, item bigint, overlap double, answer_found boolean")
+    text_ids = [not isinstance(df.schema[name].dataType, IntegralType) for df, name in ((docs, key), (benchmark, item_key))]
+    found = docs.sparkSession.createDataFrame([], found_schema(*text_ids))
     for part in parts:
         found = found.union(part)
-    return found.withColumnsRenamed({"doc": key, "item": item_key})
+    return found.withColumnsRenamed({"doc": key, "item": f"benchmark_{item_key}" if item_key == key else item_key})

@@ -29,7 +29,7 @@ END_ID = 1
 # Words whose token ids a Python worker remembers; later new words are encoded each time.
 REMEMBERED = 400_000
 RANK_BUCKETS = 64
-# The plan may use this much more than the fewest sequences that could hold all pieces.
+# Patterns are added until the plan is proven to use at most this much more than the best one.
 SLACK = 0.0005
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -163,16 +163,13 @@ def fill_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, steps: int =
     basis, cost = largest_first(wanted, sizes, room), np.ones(m)
     inverse = inverted(basis)
     uses = inverse @ wanted
-    fewest = (sizes * demand).sum() / room
-    for step in range(steps):
-        if cost @ uses <= fewest * (1 + SLACK):
-            break
+    for _ in range(steps):
         prices = (cost[:, None] * inverse).sum(0)
         worth, column = best_pattern(np.maximum(prices, 0), sizes, room)
         price = 1.0
         if prices.min() < -1e-9:  # making too many of a size pays: let it run over
             column, price = -np.eye(m)[int(prices.argmin())], 0.0
-        elif worth <= 1 + SLACK:  # no plan can be better than this one by more
+        elif worth <= 1 + SLACK:  # no pattern improves the plan, and none can be better by more than this
             break
         direction = (inverse * column).sum(1)
         ratios = np.where(direction > 1e-9, uses / np.where(direction > 1e-9, direction, 1), np.inf)
@@ -219,11 +216,14 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer_json: str, ke
     """Place every token of every document in exactly one sequence of at most SEQUENCE tokens.
 
     Returns per piece: key, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if
-    asked, its ids as little-endian 32-bit numbers. A null or empty text is its end id alone; an
+    asked, its ids as little-endian 32-bit numbers. Sequence ids are unique, with gaps. A null or empty text is its end id alone; an
     empty table gives no pieces; repeated rows are packed each.
     """
     size = F.ceil(F.col("length") / CLASS).cast("int")
-    pieces = stored(cut_pieces(docs, key, text, tokenizer_json, keep_ids), "pieces").withColumn("class", size)
+    cut = cut_pieces(docs, key, text, tokenizer_json, keep_ids).withColumn("row", F.monotonically_increasing_id())
+    every = stored(cut, "pieces").withColumn("class", size)
+    alone = F.col("class") == SEQUENCE // CLASS  # nothing else fits beside these
+    pieces = every.where(~alone).drop("row")
     # Ranks within a class come from small buckets plus the buckets' offsets, so a length that a
     # third of the pieces share is still ranked by many tasks.
     pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("key", "start"), F.lit(RANK_BUCKETS)).cast("int"))
@@ -236,7 +236,9 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer_json: str, ke
         counts[row["class"]] = counts.get(row["class"], 0) + row["n"]
     spark = docs.sparkSession
     before = spark.createDataFrame(before, "class int, bucket int, before bigint")
-    places = spark.createDataFrame(place_table(counts, SEQUENCE // CLASS), "class int, first bigint, last bigint, each bigint, sequence bigint")
+    table = place_table(counts, SEQUENCE // CLASS)
+    shared = max((first + -(-(end - start) // each) for _, start, end, each, first in table), default=0)
+    places = spark.createDataFrame(table, "class int, first bigint, last bigint, each bigint, sequence bigint")
     order = Window.partitionBy("class", "bucket").orderBy("key", "start", "length", "ids_crc32")
     ranked = pieces.withColumn("nth", F.row_number().over(order)).join(F.broadcast(before), ["class", "bucket"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("nth") - 1).drop("before", "nth", "bucket")
@@ -246,4 +248,5 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer_json: str, ke
     row = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = placed.withColumn("offset", F.sum("length").over(row) - F.col("length"))
     columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids]
-    return placed.select(F.col("key").alias(key), *columns)
+    full = every.where(alone).withColumns({"sequence_id": F.col("row") + shared, "offset": F.lit(0).cast("bigint")})
+    return placed.select(F.col("key").alias(key), *columns).union(full.select("key", *columns))
