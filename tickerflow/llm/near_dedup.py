@@ -5,36 +5,27 @@ slots of the signature, and a slot keeps its smallest value. Values grow from st
 work on a text ends as soon as no slot can improve. Signatures are cut into bands; documents that
 agree on a band are candidates, and the full shingle sets decide.
 
-Large groups of copies are never expanded into pairs. Equal shingle sets collapse into one
-representative. Within a band, documents are first compared with a few hubs and united; then only
-documents that still lie in different components are compared with each other, so no link between
-components is missed. Before full sets are fetched, odd sketches rule out pairs: each document keeps one
-bit per bucket of shingle hashes, set if the bucket holds an odd number of its shingles. Two documents
-differ in at least as many shingles as in bits, so a pair with too many different bits has no link.
+Large groups of copies are never expanded into pairs: equal shingle sets collapse into one representative,
+and ``linking`` compares the documents that share a band with few others each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.linking import connect, count_vector, meetings
 from tickerflow.llm.text import stored
 
 # 32 bands of 5 slots: two documents with a similarity of 0.8 miss each other with probability
 # (1 - 0.8 ** 5) ** 32, three in a million.
 BANDS, ROWS = 32, 5
 SLOTS = BANDS * ROWS
-# Rounds in which every document meets one document of each of its bands, before all that still lie
-# apart are compared. More rounds leave fewer pairs for that last step.
-HUB_ROUNDS = 2
-ODD_BITS = 512
 REMEMBERED = 500_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BAND_FACTORS = np.arange(1, ROWS + 1, dtype=np.uint64) * GOLDEN | np.uint64(1)
@@ -93,30 +84,23 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return mixed((slots * BAND_FACTORS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def odd_sketch(elements: np.ndarray) -> np.ndarray:
-    """One bit per bucket of hashes, set if the set has an odd number of elements there."""
-    counts = np.bincount((elements % np.uint64(ODD_BITS)).astype(np.int64), minlength=ODD_BITS)
-    return np.packbits(counts % 2 == 1).view(np.int64)
-
-
 def sketched(docs: DataFrame, size: int) -> DataFrame:
-    """(doc, n, print, bands, odd) of every document; ``print`` identifies its shingle set."""
+    """(doc, n, print, bands, counts) of every document; ``print`` identifies its shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            counts, prints, bands, odd = [], [], [], []
+            sizes, prints, bands, counts = [], [], [], []
             for value in batch.column(1):
                 elements = shingles(value.as_py() or b"", size, hashes)
-                counts.append(len(elements))
+                sizes.append(len(elements))
                 prints.append(blake2b(elements.tobytes(), digest_size=16).digest())
                 bands.append(band_keys(signature(elements)) if len(elements) else None)
-                odd.append(odd_sketch(elements))
-            numbers = pa.list_(pa.int64())
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, numbers), pa.array(odd, numbers)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "bands", "odd"])
+                counts.append(count_vector(elements))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "bands", "counts"])
 
-    return docs.mapInArrow(sketch, "doc bigint, n bigint, print binary, bands array<bigint>, odd array<bigint>")
+    return docs.mapInArrow(sketch, "doc bigint, n bigint, print binary, bands array<bigint>, counts binary")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -131,45 +115,6 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(collect, "doc bigint, set binary")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have at least ``percent`` % in common."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                one, two = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([one, two]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    joined = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-    return joined.select("a", "b", "one", "two").mapInArrow(compare, "a bigint, b bigint")
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """(doc, component): the smallest document reachable from each one that has a link.
-
-    Union-find over tables: every round hooks each document to the smallest label next to it and
-    then replaces labels by their own labels, which halves the paths. Labels only ever shrink, so
-    an unchanged sum means that all have settled.
-    """
-    both = edges.select("a", "b").union(edges.select("b", "a"))
-    labels = both.groupBy(F.col("a").alias("doc")).agg(F.min("b").alias("near")).select("doc", F.least("doc", "near").alias("component"))
-    total = None
-    while True:
-        seen = Observation()
-        labels = stored(labels.observe(seen, F.sum(F.col("component").cast("decimal(38,0)")).alias("sum")), "labels")
-        if seen.get["sum"] == total:
-            return labels
-        total = seen.get["sum"]
-        near = both.join(labels.toDF("b", "near"), "b").groupBy(F.col("a").alias("doc")).agg(F.min("near").alias("near"))
-        hooked = labels.join(near, "doc").select("doc", F.least("component", "near").alias("component"))
-        above = labels.toDF("component", "above")
-        labels = hooked.join(above, "component", "left").select("doc", F.least("component", "above").alias("component"))
-
-
 def group_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80) -> DataFrame:
     """Per row: key, n_shingles, component_id (smallest id of its group) and kept (the id is that one).
 
@@ -177,54 +122,15 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5, p
     their union in common. Null texts and texts without words have no shingles and stay alone.
     Repeated rows belong to the same group; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).cast("binary").alias("text"))
     sketches = stored(sketched(texts, size), "sketches")
     filled = sketches.where(F.col("n") > 0)
     # Equal sets: one representative each.
     classes = filled.groupBy("print").agg(F.min("doc").alias("doc"))
-    leaders = filled.join(classes, ["print", "doc"], "left_semi").select("doc", "n", "odd", F.explode("bands").alias("band"))
-    shared = leaders.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where(F.col("low") < F.col("high"))
-    members = stored(leaders.join(shared.select("band"), "band"), "members")
+    leaders = filled.join(classes, ["print", "doc"], "left_semi").dropDuplicates(["doc"])
+    members = meetings(leaders.select("doc", F.explode("bands").alias("key")))
     sets = stored(shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), size).dropDuplicates(["doc"]), "sets")
-
-    def unordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
-        """Distinct pairs of documents in different components whose sizes and odd sketches allow a link."""
-        n, m = F.col(f"{x}_n"), F.col(f"{y}_n")
-        bits = [F.bit_count(F.get(f"{x}_odd", F.lit(i)).bitwiseXOR(F.get(f"{y}_odd", F.lit(i)))) for i in range(ODD_BITS // 64)]
-        # Sets with a similarity of s differ in (1 - s) / (1 + s) of their summed sizes.
-        alike = (100 + percent) * reduce(add, bits) <= (100 - percent) * (n + m)
-        near_size = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-        open_pairs = pairs.where((F.col(f"{x}_component") != F.col(f"{y}_component")) & near_size & alike)
-        return open_pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-
-    def place(united: DataFrame) -> DataFrame:
-        """The members of all bands with their components so far."""
-        component = F.coalesce("component", "doc").alias("x_component")
-        return members.join(united, "doc", "left").select("band", F.col("doc").alias("x"), F.col("n").alias("x_n"), F.col("odd").alias("x_odd"), component)
-
-    def unite(united: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = stored(linked(pairs, sets, percent), "links")
-        return united if links.isEmpty() else components(united.where(F.col("doc") != F.col("component")).toDF("a", "b").union(links))
-
-    united = spark.createDataFrame([], "doc bigint, component bigint")
-    tried = spark.createDataFrame([], "a bigint, b bigint")
-    for turn in range(HUB_ROUNDS):
-        placed = place(united)
-        order = F.xxhash64("x", "band", F.lit(turn))
-        hubs = placed.groupBy("band").agg(*[F.min_by(f"x{part}", order).alias(f"hub{part}") for part in ("", "_n", "_odd", "_component")])
-        pairs = stored(unordered(placed.join(hubs, "band"), "x", "hub").join(tried, ["a", "b"], "left_anti"), "tried")
-        tried, united = tried.union(pairs), unite(united, pairs)
-
-    # What lies outside a band's largest component is compared with everything in the band.
-    placed = place(united)
-    sizes = placed.groupBy("band", "x_component").agg(F.count("*").alias("size"))
-    split = sizes.groupBy("band").agg(F.max_by("x_component", F.struct("size", "x_component")).alias("main"), F.count("*").alias("parts"))
-    apart = placed.join(split.where(F.col("parts") > 1).select("band", "main"), "band")
-    minor = apart.where(F.col("x_component") != F.col("main")).drop("main")
-    others = apart.select("band", *[F.col(f"x{part}").alias(f"y{part}") for part in ("", "_n", "_odd", "_component")])
-    rest = minor.join(others, "band")
-    united = unite(united, unordered(rest, "x", "y").join(tried, ["a", "b"], "left_anti"))
+    united = connect(members, leaders, sets, percent)
 
     groups = classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component"))
     out = sketches.select("doc", "n", F.when(F.col("n") > 0, F.col("print")).alias("print")).join(groups, "print", "left")

@@ -1,18 +1,12 @@
 """Documents linked by the Jaccard similarity of their word n-grams, by a tree over count vectors.
 
-Each document's n-grams are hashed into groups, and the number in each group makes it a point. Two
-documents can't share more n-grams than the sum, over all groups, of the smaller count. Points lie in
-boxes of nearby points, and two boxes whose upper corners can't reach the overlap are never opened. What
-remains is compared on the full sets.
+Each document's n-grams are hashed into groups, and the number in each group makes it a point of the
+tree in ``linking``, which rules pairs out by summed minima of their counts and compares the rest in full.
 
 Points only meet if they can be linked at all. A link allows few n-grams of difference, so with more
 groups than that, some group must be the same in both documents: its contents are the key under which
 they meet. Small groups would bring strangers together; as many groups are added as small ones are left
 out, which keeps the promise.
-
-Large clusters of near copies are never expanded into pairs. Equal sets collapse into one document. Then
-each document is compared with the best connected one it meets, and only documents still apart go
-through the tree.
 """
 
 from __future__ import annotations
@@ -24,15 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.near_dedup import WordHashes, components, linked, mixed, shingle_sets, shingles
+from tickerflow.llm.linking import connect, count_vector, meetings
+from tickerflow.llm.near_dedup import WordHashes, mixed, shingle_sets, shingles
 from tickerflow.llm.text import stored
 
 # Set sizes fall into classes that grow by this ratio; members of one class use the same groups.
 CLASS_RATIO = 1.25
-# Groups of the count vectors. More groups make the bound on the overlap tighter.
-COUNT_GROUPS = 128
-# Points in a box of the tree.
-BOX = 64
 
 
 def class_limit(c: int) -> int:
@@ -75,7 +66,7 @@ def _sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 elements = shingles(value.as_py() or b"", size, hashes)
                 sizes.append(len(elements))
                 prints.append(int(mixed(elements).sum(dtype=np.uint64)).to_bytes(8, "little") + int(mixed(~elements).sum(dtype=np.uint64)).to_bytes(8, "little"))
-                counts.append(np.bincount((elements % np.uint64(COUNT_GROUPS)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.int32).tobytes())
+                counts.append(count_vector(elements))
                 keys.append(group_keys(elements, percent) if len(elements) else None)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(counts, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "counts", "keys"])
@@ -83,72 +74,6 @@ def _sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc bigint, n bigint, print binary, counts binary, keys array<bigint>")
 
 
-def _overlap_needed(n, m, percent: int):
-    """The least number of common elements with which sets of ``n`` and ``m`` elements are linked."""
-    return -(-percent * (n + m) // (100 + percent))
-
-
-def _boxes(points: DataFrame) -> DataFrame:
-    """Consecutive points of a key in boxes of at most ``BOX``, with their counts and upper corner."""
-
-    def box(key: int, rows: list[tuple]) -> dict:
-        doc, component, n, counts = zip(*rows)
-        top = np.frombuffer(b"".join(counts), np.int32).reshape(-1, COUNT_GROUPS).max(0)
-        return {
-            "key": key, "box": doc[0], "docs": doc, "components": component, "sizes": n, "counts": b"".join(counts), "top": top.tobytes(),
-            "only": component[0] if len(set(component)) == 1 else None,
-        }
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, rows = None, []
-        for batch in batches:
-            out = []
-            for at, *row in zip(*[c.to_pylist() for c in batch.columns]):
-                if rows and (at != key or len(rows) == BOX):
-                    out.append(box(key, rows))
-                    rows = []
-                key = at
-                rows.append(row)
-            if out:
-                yield pa.RecordBatch.from_pylist(out, schema)
-        if rows:
-            yield pa.RecordBatch.from_pylist([box(key, rows)], schema)
-
-    numbers = pa.list_(pa.int64())
-    schema = pa.schema({"key": pa.int64(), "box": pa.int64(), "docs": numbers, "components": numbers, "sizes": numbers, "counts": pa.binary(), "top": pa.binary(), "only": pa.int64()})
-    laid_out = points.select("key", "doc", "component", "n", "counts").repartitionByRange("key", "component", "n", "doc")
-    return laid_out.sortWithinPartitions("key", "component", "n", "doc").mapInArrow(
-        pack, "key bigint, box bigint, docs array<bigint>, components array<bigint>, sizes array<bigint>, counts binary, top binary, only bigint",
-    )
-
-
-def _close_points(boxes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of points in different components whose counts allow a link."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for x_docs, x_parts, x_sizes, x_counts, x_top, y_docs, y_parts, y_sizes, y_counts, y_top in zip(*batch.columns):
-                x_n, y_n = (np.array(s.as_py()) for s in (x_sizes, y_sizes))
-                if np.minimum(np.frombuffer(x_top.as_py(), np.int32), np.frombuffer(y_top.as_py(), np.int32)).sum() < _overlap_needed(x_n.min(), y_n.min(), percent):
-                    continue
-                x, y = (np.frombuffer(c.as_py(), np.int32).reshape(-1, COUNT_GROUPS) for c in (x_counts, y_counts))
-                apart = np.array(x_parts.as_py())[:, None] != np.array(y_parts.as_py())
-                a, b = np.nonzero(apart)
-                near = np.minimum(x[a], y[b]).sum(1) >= _overlap_needed(x_n[a], y_n[b], percent)
-                found.append(np.stack([np.array(x_docs.as_py())[a[near]], np.array(y_docs.as_py())[b[near]]]))
-            pairs = np.concatenate(found, 1) if found else np.empty((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(0)), pa.array(pairs.max(0))], ["a", "b"])
-
-    parts = ("docs", "components", "sizes", "counts", "top")
-    x, y = boxes.alias("x"), boxes.alias("y")
-    open_boxes = F.col("x.only").isNull() | F.col("y.only").isNull() | (F.col("x.only") != F.col("y.only"))
-    # A box meets itself too; within it, each pair comes up twice and is made distinct below.
-    meeting = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.box") <= F.col("y.box")) & open_boxes)
-    columns = [F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in "xy" for part in parts]
-    return meeting.select(*columns).mapInArrow(compare, "a bigint, b bigint").distinct()
-
-
 def join_similar(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80) -> DataFrame:
     """Per row: key, n_shingles and component_id, the smallest id reachable by links.
 
@@ -163,23 +88,9 @@ def join_similar(docs: DataFrame, key: str, text: str, size: int = 5, percent: i
     classes = filled.groupBy("print").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     points = filled.join(classes, ["print", "doc"], "left_semi").dropDuplicates(["doc"])
     keyed = points.select("doc", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("meeting")).where(F.col("meeting") > 1)
-    members = stored(keyed.join(shared, "key"), "meetings")
+    members = meetings(keyed)
     sets = stored(shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), size).dropDuplicates(["doc"]), "sets")
-
-    # The document that meets most others is the hub of all its keys.
-    reach = members.groupBy("doc").agg(F.sum("meeting").alias("reach"))
-    ranked = members.join(reach, "doc")
-    hubs = ranked.groupBy("key").agg(F.max_by("doc", F.struct("reach", "doc")).alias("hub"))
-    pairs = members.join(hubs, "key").where(F.col("doc") != F.col("hub"))
-    links = stored(linked(pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), sets, percent), "links")
-    near = components(links)
-
-    placed = members.join(near, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") < F.col("high"))
-    left = placed.join(apart.select("key"), "key").join(points.select("doc", "n", "counts"), "doc")
-    more = stored(linked(_close_points(stored(_boxes(left), "boxes"), percent), sets, percent), "links")
-    united = near if more.isEmpty() else components(links.union(more))
+    united = connect(members, points, sets, percent)
 
     groups = classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component_id"))
     out = sketches.select("doc", "n", F.when(F.col("n") > 0, F.col("print")).alias("print")).join(groups, "print", "left")
