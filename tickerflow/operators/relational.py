@@ -45,6 +45,10 @@ def listing_rows(companies: DataFrame, attribute: str, known_only: bool = True)
     return listings.where(is_known(attribute)) if known_only else listings
 
 
+# Parts over which the rows of one ticker and date are dealt when they are joined.
+SALTS = 8
+
+
 def rows_at_boundary(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Price rows on each group's first and last date per calendar year, ties and repeats kept.
 
@@ -52,17 +56,19 @@ def rows_at_boundary(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> Da
     aggregation finds the bounds, which are turned into two (date, which) rows per group; a
     single equi-join on keys, year and date then picks every row on a boundary date, and a
     group with one date gives its rows once as 'first' and once as 'last'. The join key
-    includes the date, so a group with many rows spreads over its dates.
+    includes the date and a salt by input partition, so neither a group with many rows nor a
+    date repeated many times lands in one task.
     """
     dated = prices.withColumn("year", trade_year("date"))
+    dealt = dated.withColumn("salt", F.spark_partition_id() % SALTS)
     group = [*keys, "year"]
     bounds = dated.groupBy(*group).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     ends = F.array(
         F.struct(F.lit("first").alias("which"), F.col("first_date").alias("date")),
         F.struct(F.lit("last").alias("which"), F.col("last_date").alias("date")),
     )
-    marks = bounds.select(*group, F.inline(ends))
-    return dated.join(marks, [*group, "date"]).select("which", *group, "date", "close")
+    marks = bounds.select(*group, F.inline(ends)).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(marks, [*group, "date", "salt"]).select("which", *group, "date", "close")
 
 
 def pivot_years(df: DataFrame, key: str, value: str, years: Sequence[int], prefix: str = "pct_") -> DataFrame:
