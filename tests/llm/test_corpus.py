@@ -275,6 +275,55 @@ def test_longest_listed_url_prefix_decides(spark):
     assert got == [(0, *one), (0, *one), (1, "example.org/es/", "block"), (2, "org/", "allow"), (3, None, "allow"), (4, None, "allow"), (5, None, "allow"), (6, None, "allow"), (7, *one)]
 
 
+def rule_by_hand(host, path, rules):
+    """The longest rule for the host or one of its parents whose path begins the URL's."""
+    parts = host.split(".")
+    above = {".".join(parts[i:]) for i in range(len(parts))} if host else set()
+    fits = [(len(h) + len(p), len(h), v, h + p) for h in above for p, v in rules.get(h, {}).items() if path.startswith(p)]
+    return max(fits, default=(0, 0, "allow", None))[:1:-1]
+
+
+def test_a_long_list_of_urls_equals_brute_force(spark, no_docs):
+    rng = np.random.default_rng(6)
+    # Made-up hosts; a third of the pages lie on one of them.
+    hosts = [f"site{i}.{tld}" for i in range(25_000) for tld in ("org", "com")] + ["busy.net"]
+    rules = {h: {f"/{'abc'[i % 3]}": "block", f"/{'abc'[i % 3]}/{i % 7}": "allow"} for i, h in enumerate(hosts)}
+    listed = spark.createDataFrame([(h, p, v) for h, r in rules.items() for p, v in r.items()], "host string, path string, verdict string")
+    pages = []
+    for i in range(3000):
+        host = "busy.net" if i % 3 == 0 else f"site{rng.integers(0, 50_000)}.{rng.choice(['org', 'com'])}"
+        pages.append((i, rng.choice(["", "www.", "a.b."]) + host, f"/{rng.choice(list('abc'))}/{rng.integers(0, 7)}"))
+    table = spark.createDataFrame([(i, f"https://{h.upper()}{p}?q=1") for i, h, p in pages], "page_id bigint, url string")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(table, "page_id", "url", listed).collect()}
+    assert got == {i: rule_by_hand(h, p, rules) for i, h, p in pages}
+    assert 500 < sum(rule is None for rule, _ in got.values()) < 2500
+    assert url_filter.judge_urls(table.limit(0), "page_id", "url", listed).count() == 0
+    assert url_filter.judge_urls(table, "page_id", "url", listed.limit(0)).where("verdict = 'allow' and rule is null").count() == len(pages)
+
+
+def test_one_id_on_many_rows_does_not_fill_the_training_sample(spark, monkeypatch):
+    seen = []
+    fit = quality_model.train
+    monkeypatch.setattr(quality_model, "train", lambda features, target: seen.append(len(features)) or fit(features, target))
+    rows = spark.range(20_000).selectExpr("1L AS doc_id", "concat('the river of stone runs to the sea and back again ', id % 5000) AS text")
+    assert quality_model.score_quality(rows, "doc_id", "text").count() == 20_000
+    assert seen == [quality_model.TRAIN_DOCUMENTS]
+
+
+def test_long_texts_without_variety_get_a_bad_vote():
+    vote = quality_model.HEURISTICS.index("variety")
+    traits = quality_model.WordTraits()
+    dull, varied = [b"w%d" % (i % 9) for i in range(5000)], [b"w%d" % (i * i % 997) for i in range(5000)]
+    assert quality_model.votes(dull, traits)[vote] == "b" and quality_model.votes(varied, traits)[vote] == "g"
+
+
+def test_signature_of_a_long_text_equals_that_of_its_parts(monkeypatch):
+    elements = np.sort(np.random.default_rng(8).integers(0, 2**63, 3000).astype(np.uint64))
+    whole = near_dedup.signature(elements)
+    monkeypatch.setattr(near_dedup, "SKETCHED_AT_ONCE", 700)
+    assert (near_dedup.signature(elements) == whole).all()
+
+
 def test_shards_are_even_and_stable(docs, texts, no_docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_slots(names, 1009), sharding.fill_slots(names[:-1], 1009)

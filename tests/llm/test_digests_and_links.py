@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import string
+from collections import Counter
 
 import pytest
 
-from tickerflow.llm import fill_in_middle, merkle, queries, similarity_join
+from tickerflow.llm import fill_in_middle, merkle, queries, sharding, similarity_join
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -138,3 +140,48 @@ def test_registered_jobs_on_odd_tables(spark, odd_dir):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == {i: (*w[:4], sha(w[4]), sha(texts[i] or "")) for i, w in want.items()}
     got = queries.similar_documents(spark, odd_dir).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == components_by_hand(texts, 3, 90)
+
+
+def licences_by_hand(text):
+    """Words, places of the exact phrases and their labels."""
+    w = re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", (text or "").translate(LOWER))
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    places = sorted((i, label) for p, label in phrases.items() for i in range(len(w)) if w[i : i + len(p.split())] == p.split())
+    starts = [i for i, _ in places]
+    return len(w), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))
+
+
+def test_license_report_equals_brute_force(spark, odd_dir, small_dir):
+    for folder in (odd_dir, small_dir):
+        want = {r["doc_id"]: licences_by_hand(r["text"]) for r in queries.documents(spark, folder).collect()}
+        got = queries.license_report(spark, folder).collect()
+        assert {r["doc_id"]: tuple(r)[1:6] for r in got} == want
+        assert all(set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1 for r in got)
+    assert sum(n for _, n, *_ in want.values()) > 0
+
+
+def test_documents_go_to_the_shard_of_their_slot(spark, odd_dir):
+    placed = queries.shard_placement(spark, odd_dir).collect()
+    slots = sharding.fill_slots(queries.SHARDS)
+    assert all(r["shard"] == slots[r["slot"]] for r in placed)
+    assert len(placed) == queries.documents(spark, odd_dir).count()
+
+
+def test_pipeline_stages_take_effect(spark, odd_dir):
+    import corpus_pipeline
+
+    docs = given = queries.documents(spark, odd_dir)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = corpus_pipeline.stored(stage(spark, docs, odd_dir), name)
+        assert kept.columns == given.columns and 0 < kept.count() <= docs.count()
+        docs = kept
+    texts = [r["text"] or "" for r in docs.collect()]
+    lines = Counter(key for t in texts for key in {line.strip().translate(LOWER) for line in t.split("\n")} if len(key) >= 40)
+    assert max(lines.values()) < 5 and len(texts) == len(set(texts)) < given.count()
+    leaks = corpus_pipeline.drop_benchmark_leaks(spark, docs, odd_dir)
+    assert leaks.count() == docs.count()
+    pieces = corpus_pipeline.pack(spark, docs, odd_dir).collect()
+    lengths, tokens = Counter(), {r["doc_id"]: r["doc_tokens"] for r in pieces}
+    for r in pieces:
+        lengths[r["doc_id"]] += r["length"]
+    assert lengths == tokens and set(tokens) == {r["doc_id"] for r in docs.collect()}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.text import ascii_lower, stripped
+from tickerflow.llm.text import ascii_lower, stored, stripped
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -25,13 +25,14 @@ def repeated_line_positions(docs: DataFrame, min_chars: int, min_documents: int)
     """(doc, version, dropped): the 0-based positions of the lines that each document loses.
 
     ``docs`` has doc, version and lines. Counts are pre-aggregated in each task, so a line that a
-    third of the documents share is no hot spot; adaptive execution splits the join back.
+    third of the documents share is no hot spot. The common keys are stored before they are joined
+    back: between two plain shuffles, adaptive execution can split the rows of a hot line.
     """
     keys = F.transform("lines", lambda line: stripped(line))
     long_keys = F.filter(keys, lambda line: F.char_length(line) >= min_chars)
     once = docs.select("doc", F.explode(F.array_distinct(F.transform(long_keys, ascii_lower))).alias("line"))
     counts = once.select("doc", *_hashes(F.col("line"))).groupBy("a", "b").agg(F.count("*").alias("n"), F.max("doc").alias("last"))
-    common = counts.where(F.col("n") >= min_documents).select("a", "b", "last")
+    common = stored(counts.where(F.col("n") >= min_documents).select("a", "b", "last"), "common-lines")
     placed = docs.select("doc", "version", F.posexplode(keys).alias("pos", "line")).where(F.char_length("line") >= min_chars)
     placed = placed.select("doc", "version", "pos", *_hashes(ascii_lower(F.col("line"))))
     lost = placed.join(common, ["a", "b"]).where(F.col("doc") != F.col("last"))

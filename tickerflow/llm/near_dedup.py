@@ -27,6 +27,8 @@ from tickerflow.llm.text import stored
 BANDS, ROWS = 32, 5
 SLOTS = BANDS * ROWS
 REMEMBERED = 500_000
+# Shingles of a text that are sketched at once; each takes SLOTS bytes.
+SKETCHED_AT_ONCE = 50_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BAND_FACTORS = np.arange(1, ROWS + 1, dtype=np.uint64) * GOLDEN | np.uint64(1)
 
@@ -65,16 +67,18 @@ def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
 def signature(elements: np.ndarray) -> np.ndarray:
     """The SuperMinHash signature of a set of 64-bit hashes."""
     best = np.full(SLOTS, np.inf)
-    rows = np.arange(len(elements))
-    order = np.tile(np.arange(SLOTS, dtype=np.uint8), (len(elements), 1))
-    for step in range(SLOTS):
-        draw = mixed(elements + np.uint64(int(GOLDEN) * (step + 1) % 2**64))
-        other = step + ((draw & np.uint64(0xFFFFFFFF)) * np.uint64(SLOTS - step) >> np.uint64(32)).astype(np.int64)
-        slot = order[rows, other]
-        order[rows, other] = order[:, step]
-        np.minimum.at(best, slot, step + (draw >> np.uint64(32)) / 2**32)
-        if best.max() < step + 1:
-            break
+    for start in range(0, len(elements), SKETCHED_AT_ONCE):
+        part = elements[start : start + SKETCHED_AT_ONCE]
+        rows = np.arange(len(part))
+        order = np.tile(np.arange(SLOTS, dtype=np.uint8), (len(part), 1))
+        for step in range(SLOTS):
+            draw = mixed(part + np.uint64(int(GOLDEN) * (step + 1) % 2**64))
+            other = step + ((draw & np.uint64(0xFFFFFFFF)) * np.uint64(SLOTS - step) >> np.uint64(32)).astype(np.int64)
+            slot = order[rows, other]
+            order[rows, other] = order[:, step]
+            np.minimum.at(best, slot, step + (draw >> np.uint64(32)) / 2**32)
+            if best.max() < step + 1:
+                break
     return best
 
 
@@ -132,7 +136,8 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5, p
     sets = stored(shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), size).dropDuplicates(["doc"]), "sets")
     united = connect(members, leaders, sets, percent)
 
-    groups = classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component"))
+    # Read from files, so that adaptive execution can split the copies of one text over several tasks.
+    groups = stored(classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component")), "groups")
     out = sketches.select("doc", "n", F.when(F.col("n") > 0, F.col("print")).alias("print")).join(groups, "print", "left")
     component = F.coalesce("component", "doc")
     return out.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("doc") == component, F.lit(True)).alias("kept"))

@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Documents whose features train the scorer: those with the smallest hashes of their ids.
+# Documents whose features train the scorer: those with the smallest hashes of their ids, repeated
+# rows counted once.
 TRAIN_DOCUMENTS = 3_000
+# Words in the windows over which variety is measured; the longer a text, the more its words repeat.
+VARIETY_WINDOW = 200
 FEATURES = 1 << 16
 REMEMBERED = 500_000
 HEURISTICS = ("word_length", "symbols", "shouting", "repetition", "function_words", "variety")
@@ -48,6 +51,11 @@ def repeat_share(words: list[bytes]) -> float:
     return sum(map(eq, words, islice(words, 1, None))) / len(words)
 
 
+def variety(words: list[bytes]) -> float:
+    """The share of different words within windows of equal length; the last one may be shorter."""
+    return sum(len(set(words[i : i + VARIETY_WINDOW])) for i in range(0, len(words), VARIETY_WINDOW)) / len(words)
+
+
 def votes(words: list[bytes], traits: WordTraits) -> str:
     """One letter per heuristic: g (good), b (bad) or - (no opinion)."""
     n = len(words)
@@ -55,7 +63,7 @@ def votes(words: list[bytes], traits: WordTraits) -> str:
         return "bbbbbb"
     packed = sum(map(traits.__getitem__, words))
     length, marked, shouted, short = ((packed >> i * FIELD & (1 << FIELD) - 1) / n for i in range(4))
-    repeats, variety = repeat_share(words), len(set(words)) / n
+    repeats, varied = repeat_share(words), variety(words)
 
     def vote(good: bool, bad: bool) -> str:
         return "b" if bad else "g" if good else "-"
@@ -66,7 +74,7 @@ def votes(words: list[bytes], traits: WordTraits) -> str:
         vote(shouted < 0.05, shouted > 0.4),
         vote(repeats < 0.03, n >= 5 and repeats > 0.2),
         vote(0.15 < short < 0.7, n >= 30 and short < 0.08),
-        vote(n >= 30 and variety > 0.3, 30 <= n < 2000 and variety < 0.15),
+        vote(n >= 30 and varied > 0.3, n >= 30 and varied < 0.15),
     ])
 
 
@@ -104,7 +112,7 @@ def word_features(word: bytes) -> tuple[int, int, int]:
 def text_features(words: list[bytes]) -> list[int]:
     """Hashed features of a whole text: how often a word repeats the one before, and how
     varied its words are."""
-    marks = (b"r%d" % min(4, int(20 * repeat_share(words))), b"v%d" % (10 * len(set(words)) // len(words)))
+    marks = (b"r%d" % min(4, int(20 * repeat_share(words))), b"v%d" % int(10 * variety(words)))
     return [crc32(x, 3) % FEATURES for x in marks]
 
 
@@ -166,8 +174,10 @@ def score_quality(docs: DataFrame, key: str, text: str, threshold: float = 0.5)
             columns = [pa.array([votes(w, traits) for w in words]), pa.array([document_features(w).tobytes() if w else b"" for w in words], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["votes", "features"])
 
-    chosen = rows.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(TRAIN_DOCUMENTS)
-    sample = rows.join(F.broadcast(chosen), "key", "left_semi").select("text").mapInArrow(featured, "votes string, features binary")
+    versions = rows.withColumn("version", F.xxhash64("text"))
+    chosen = versions.select("key", "version").distinct().orderBy(F.xxhash64("key"), "key", "version").limit(TRAIN_DOCUMENTS)
+    sample = versions.join(F.broadcast(chosen), ["key", "version"], "left_semi").dropDuplicates(["key", "version"])
+    sample = sample.select("text").mapInArrow(featured, "votes string, features binary")
     sample = sorted((r["votes"], bytes(r["features"])) for r in sample.collect() if r["features"])
     weights, bias = np.zeros(FEATURES), 0.0
     if sample:

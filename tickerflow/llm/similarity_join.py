@@ -85,13 +85,14 @@ def join_similar(docs: DataFrame, key: str, text: str, size: int = 5, percent: i
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).cast("binary").alias("text"))
     sketches = stored(_sketched(texts, size, percent), "counts")
     filled = sketches.where(F.col("n") > 0)
-    classes = filled.groupBy("print").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
+    classes = filled.groupBy("print").agg(F.min("doc").alias("doc"))
     points = filled.join(classes, ["print", "doc"], "left_semi").dropDuplicates(["doc"])
     keyed = points.select("doc", F.explode("keys").alias("key"))
     members = meetings(keyed)
     sets = stored(shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), size).dropDuplicates(["doc"]), "sets")
     united = connect(members, points, sets, percent)
 
-    groups = classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component_id"))
+    # Read from files, so that adaptive execution can split the copies of one text over several tasks.
+    groups = stored(classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component_id")), "groups")
     out = sketches.select("doc", "n", F.when(F.col("n") > 0, F.col("print")).alias("print")).join(groups, "print", "left")
     return out.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
