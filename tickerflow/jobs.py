@@ -266,7 +266,7 @@ def trend_groups_by_ticker_table(spark: SparkSession, data_dir: str) -> DataFram
     p, c = prices(spark, data_dir), companies(spark, data_dir)
     name, enriched = scratch_table(_enriched(p, c, 2016, 2018), "enriched_prices_2016")
     try:
-        stored = publish_table(g3.trend_groups_by_ticker(enriched, 3), "trend_groups_by_ticker")
+        stored = publish_table(g3.trend_groups_of_joined_prices(enriched, 3), "trend_groups_by_ticker")
     finally:
         drop_objects(spark, [name])
     return stored
