@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.text import id_type
+
 # Phrases that decide a licence by themselves when their words stand consecutively.
 PHRASES = (
     ("under the mit license", "mit"),
@@ -99,7 +101,8 @@ def notice_places(line: bytes, notices: list[tuple]) -> list[tuple[str, int, int
 def scan_licenses(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per row: key, n_words, ``phrases`` and ``notices`` (spans in words) and ``score``.
 
-    ``score`` is the similarity of the best span, 0 without one. A null text has no words.
+    ``score`` is the similarity of the best span, 0 without one. A null text has no words;
+    an empty table gives an empty result.
     Every row is scanned on its own, so nothing is shuffled and repeated rows give equal results.
     """
 
@@ -120,6 +123,7 @@ def scan_licenses(docs: DataFrame, key: str, text: str) -> DataFrame:
                 ["key", "n_words", "phrases", "notices", "score"],
             )
 
-    rows = docs.select(F.col(key).cast("bigint"), F.col(text).cast("binary"))
-    found = rows.mapInArrow(scan, f"key bigint, n_words bigint, phrases {SPANS_DDL}, notices {SPANS_DDL}, score double")
+    ids = id_type(docs, key)
+    rows = docs.select(F.col(key).cast(ids), F.col(text).cast("binary"))
+    found = rows.mapInArrow(scan, f"key {ids}, n_words bigint, phrases {SPANS_DDL}, notices {SPANS_DDL}, score double")
     return found.withColumnRenamed("key", key)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickerflow.llm.text import stored
+from tickerflow.llm.text import id_type, stored
 
 # Groups of the count vectors. More groups make the bound on the overlap tighter.
 COUNT_GROUPS = 128
@@ -43,8 +43,9 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(one) + len(two) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    ids = id_type(sets, "doc")
     joined = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-    return joined.select("a", "b", "one", "two").mapInArrow(compare, "a bigint, b bigint")
+    return joined.select("a", "b", "one", "two").mapInArrow(compare, f"a {ids}, b {ids}")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -52,14 +53,15 @@ def components(edges: DataFrame) -> DataFrame:
 
     Union-find over tables: every round hooks each document to the smallest label next to it and
     then replaces labels by their own labels, which halves the paths. Labels only ever shrink, so
-    an unchanged sum means that all have settled.
+    an unchanged sum means that all have settled. Text labels are summed by their hashes.
     """
     both = edges.select("a", "b").union(edges.select("b", "a"))
     labels = both.groupBy(F.col("a").alias("doc")).agg(F.min("b").alias("near")).select("doc", F.least("doc", "near").alias("component"))
     total = None
+    weight = F.xxhash64("component") if id_type(labels, "component") == "string" else F.col("component")
     while True:
         seen = Observation()
-        labels = stored(labels.observe(seen, F.sum(F.col("component").cast("decimal(38,0)")).alias("sum")), "labels")
+        labels = stored(labels.observe(seen, F.sum(weight.cast("decimal(38,0)")).alias("sum")), "labels")
         if seen.get["sum"] == total:
             return labels
         total = seen.get["sum"]
@@ -85,6 +87,11 @@ def _boxes(points: DataFrame) -> DataFrame:
             "only": component[0] if len(set(component)) == 1 else None,
         }
 
+    ids = id_type(points, "doc")
+    one = pa.string() if ids == "string" else pa.int64()
+    many = pa.list_(one)
+    schema = pa.schema({"key": pa.int64(), "box": one, "docs": many, "components": many, "sizes": pa.list_(pa.int64()), "counts": pa.binary(), "top": pa.binary(), "only": one})
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []
         for batch in batches:
@@ -100,11 +107,9 @@ def _boxes(points: DataFrame) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist([box(key, rows)], schema)
 
-    numbers = pa.list_(pa.int64())
-    schema = pa.schema({"key": pa.int64(), "box": pa.int64(), "docs": numbers, "components": numbers, "sizes": numbers, "counts": pa.binary(), "top": pa.binary(), "only": pa.int64()})
     laid_out = points.select("key", "doc", "component", "n", "counts").repartitionByRange("key", "component", "n", "doc")
     return laid_out.sortWithinPartitions("key", "component", "n", "doc").mapInArrow(
-        pack, "key bigint, box bigint, docs array<bigint>, components array<bigint>, sizes array<bigint>, counts binary, top binary, only bigint",
+        pack, f"key bigint, box {ids}, docs array<{ids}>, components array<{ids}>, sizes array<bigint>, counts binary, top binary, only {ids}",
     )
 
 
@@ -123,16 +128,19 @@ def _close_points(boxes: DataFrame, percent: int) -> DataFrame:
                 a, b = np.nonzero(apart)
                 near = np.minimum(x[a], y[b]).sum(1) >= _overlap_needed(x_n[a], y_n[b], percent)
                 found.append(np.stack([np.array(x_docs.as_py())[a[near]], np.array(y_docs.as_py())[b[near]]]))
-            pairs = np.concatenate(found, 1) if found else np.empty((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(0)), pa.array(pairs.max(0))], ["a", "b"])
+            pairs = np.concatenate(found, 1) if found else np.empty((2, 0))
+            yield pa.RecordBatch.from_arrays([pa.array(side, one) for side in pairs], ["a", "b"])
 
+    ids = id_type(boxes, "box")
+    one = pa.string() if ids == "string" else pa.int64()
     parts = ("docs", "components", "sizes", "counts", "top")
     x, y = boxes.alias("x"), boxes.alias("y")
     open_boxes = F.col("x.only").isNull() | F.col("y.only").isNull() | (F.col("x.only") != F.col("y.only"))
     # A box meets itself too; within it, each pair comes up twice and is made distinct below.
     meeting = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.box") <= F.col("y.box")) & open_boxes)
     columns = [F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in "xy" for part in parts]
-    return meeting.select(*columns).mapInArrow(compare, "a bigint, b bigint").distinct()
+    pairs = meeting.select(*columns).mapInArrow(compare, f"a {ids}, b {ids}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def meetings(keyed: DataFrame) -> DataFrame:

@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.linking import connect, count_vector, meetings
-from tickerflow.llm.text import stored
+from tickerflow.llm.text import WordMemory, id_type, stored
 
 # 32 bands of 5 slots: two documents with a similarity of 0.8 miss each other with probability
 # (1 - 0.8 ** 5) ** 32, three in a million.
 BANDS, ROWS = 32, 5
 SLOTS = BANDS * ROWS
-REMEMBERED = 500_000
 # Shingles of a text that are sketched at once; each takes SLOTS bytes.
 SKETCHED_AT_ONCE = 50_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -40,12 +39,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        if len(self) < REMEMBERED:
-            self[word] = value
-        return value
+class WordHashes(WordMemory):
+    def value_of(self, word: bytes) -> int:
+        return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
 def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -104,7 +100,7 @@ def sketched(docs: DataFrame, size: int) -> DataFrame:
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(counts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "bands", "counts"])
 
-    return docs.mapInArrow(sketch, "doc bigint, n bigint, print binary, bands array<bigint>, counts binary")
+    return docs.mapInArrow(sketch, f"doc {id_type(docs, 'doc')}, n bigint, print binary, bands array<bigint>, counts binary")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -116,7 +112,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
             sets = [shingles(value.as_py() or b"", size, hashes).tobytes() for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc", "set"])
 
-    return docs.mapInArrow(collect, "doc bigint, set binary")
+    return docs.mapInArrow(collect, f"doc {id_type(docs, 'doc')}, set binary")
 
 
 def group_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80) -> DataFrame:
@@ -126,7 +122,7 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5, p
     their union in common. Null texts and texts without words have no shingles and stay alone.
     Repeated rows belong to the same group; an empty table gives an empty result.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).cast("binary").alias("text"))
+    texts = docs.select(F.col(key).cast(id_type(docs, key)).alias("doc"), F.col(text).cast("binary").alias("text"))
     sketches = stored(sketched(texts, size), "sketches")
     filled = sketches.where(F.col("n") > 0)
     # Equal sets: one representative each.

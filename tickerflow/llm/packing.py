@@ -19,15 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.llm.text import stored
+from tickerflow.llm.text import WordMemory, id_type, stored
 
 SEQUENCE = 2048
 # Tokens per length class. A piece is treated as long as its class, which wastes half a class on
 # average and keeps the linear program at SEQUENCE / CLASS constraints.
 CLASS = 8
 END_ID = 1
-# Words whose token ids a Python worker remembers; later new words are encoded each time.
-REMEMBERED = 400_000
 RANK_BUCKETS = 64
 # Patterns are added until the plan is proven to use at most this much more than the best one.
 SLACK = 0.0005
@@ -51,17 +49,16 @@ def fast_encoding(tokenizer_json: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-class WordIds(dict):
+class WordIds(WordMemory):
     """Token ids of words as little-endian unsigned 32-bit numbers."""
 
+    most = 400_000
+
     def __init__(self, encoding):
         self.encode = encoding.encode_ordinary
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), "<u4").tobytes()
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
+    def value_of(self, word: str) -> bytes:
+        return np.array(self.encode(word), "<u4").tobytes()
 
 
 def document_ids(text: str, words: WordIds) -> bytes:
@@ -75,7 +72,8 @@ def document_ids(text: str, words: WordIds) -> bytes:
 def cut_pieces(docs: DataFrame, key: str, text: str, tokenizer_json: str, keep_ids: bool = False) -> DataFrame:
     """One row per piece: key, start, length, ids_crc32, doc_tokens and, if asked, its ``ids``."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    schema = "key bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint" + ", ids binary" * keep_ids
+    ids_of = id_type(docs, key)
+    schema = f"key {ids_of}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint" + ", ids binary" * keep_ids
     names = [part.split()[0] for part in schema.split(", ")]
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -90,9 +88,10 @@ def cut_pieces(docs: DataFrame, key: str, text: str, tokenizer_json: str, keep_i
                     part = ids[4 * start : 4 * (start + SEQUENCE)]
                     out.append((doc, start, len(part) // 4, zlib.crc32(part), n, part)[: len(names)])
             columns = list(zip(*out)) or [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)
+            types = {"key": batch.column(0).type, "ids": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array(c, types.get(n, pa.int64())) for n, c in zip(names, columns)], names)
 
-    return docs.select(F.col(key).cast("bigint"), F.col(text)).mapInArrow(pieces, schema)
+    return docs.select(F.col(key).cast(ids_of), F.col(text)).mapInArrow(pieces, schema)
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:

@@ -19,31 +19,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.text import WordMemory, id_type
+
 # Documents whose features train the scorer: those with the smallest hashes of their ids, repeated
 # rows counted once.
 TRAIN_DOCUMENTS = 3_000
 # Words in the windows over which variety is measured; the longer a text, the more its words repeat.
 VARIETY_WINDOW = 200
 FEATURES = 1 << 16
-REMEMBERED = 500_000
 HEURISTICS = ("word_length", "symbols", "shouting", "repetition", "function_words", "variety")
 MARKS = frozenset(b"#*$%&|<>")
 FIELD = 40  # bits per count in the sums that ``WordTraits`` packs into one number
 
 
-class WordTraits(dict):
+class WordTraits(WordMemory):
     """Per word one number that packs its length and whether it is marked, shouted or short.
 
     Summing the numbers of a text's words gives all four totals in one pass.
     """
 
-    def __missing__(self, word: bytes) -> int:
+    def value_of(self, word: bytes) -> int:
         marked = word[0] in MARKS or word[-1] in MARKS
         shouted = len(word) > 1 and word.isupper()
-        packed = len(word) | marked << FIELD | shouted << 2 * FIELD | (len(word) <= 3 and not marked) << 3 * FIELD
-        if len(self) < REMEMBERED:
-            self[word] = packed
-        return packed
+        return len(word) | marked << FIELD | shouted << 2 * FIELD | (len(word) <= 3 and not marked) << 3 * FIELD
 
 
 def repeat_share(words: list[bytes]) -> float:
@@ -155,7 +153,8 @@ def score_quality(docs: DataFrame, key: str, text: str, threshold: float = 0.5)
     empty texts have no words and score 0. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
+    ids = id_type(docs, key)
+    rows = docs.select(F.col(key).cast(ids).alias("key"), F.col(text).cast("binary").alias("text"))
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         traits, patterns = WordTraits(), Counter()
@@ -184,14 +183,11 @@ def score_quality(docs: DataFrame, key: str, text: str, threshold: float = 0.5)
         weights, bias = train([np.frombuffer(f, PAIR) for _, f in sample], np.array([good[v] for v, _ in sample]))
     shared = spark.sparkContext.broadcast((weights, bias))
 
-    class Worth(dict):
+    class Worth(WordMemory):
         """Total weight of a word's features."""
 
-        def __missing__(self, word: bytes) -> float:
-            value = float(sum(shared.value[0][f] for f in word_features(word)))
-            if len(self) < REMEMBERED:
-                self[word] = value
-            return value
+        def value_of(self, word: bytes) -> float:
+            return float(sum(shared.value[0][f] for f in word_features(word)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worth, (weights, bias) = Worth(), shared.value
@@ -206,5 +202,5 @@ def score_quality(docs: DataFrame, key: str, text: str, threshold: float = 0.5)
                 scores.append(float(1 / (1 + np.exp(-np.clip(total, -50, 50)))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["key", "score"])
 
-    out = rows.mapInArrow(scored, "key bigint, score double")
+    out = rows.mapInArrow(scored, f"key {ids}, score double")
     return out.select(F.col("key").alias(key), "score", (F.col("score") >= threshold).alias("kept"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.linking import connect, count_vector, meetings
 from tickerflow.llm.near_dedup import WordHashes, mixed, shingle_sets, shingles
-from tickerflow.llm.text import stored
+from tickerflow.llm.text import id_type, stored
 
 # Set sizes fall into classes that grow by this ratio; members of one class use the same groups.
 CLASS_RATIO = 1.25
@@ -71,7 +71,7 @@ def _sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(counts, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "counts", "keys"])
 
-    return docs.mapInArrow(sketch, "doc bigint, n bigint, print binary, counts binary, keys array<bigint>")
+    return docs.mapInArrow(sketch, f"doc {id_type(docs, 'doc')}, n bigint, print binary, counts binary, keys array<bigint>")
 
 
 def join_similar(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80) -> DataFrame:
@@ -82,7 +82,7 @@ def join_similar(docs: DataFrame, key: str, text: str, size: int = 5, percent: i
     and texts without words have none and stay alone. Repeated rows belong to the same component; an
     empty table gives an empty result.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).cast("binary").alias("text"))
+    texts = docs.select(F.col(key).cast(id_type(docs, key)).alias("doc"), F.col(text).cast("binary").alias("text"))
     sketches = stored(_sketched(texts, size, percent), "counts")
     filled = sketches.where(F.col("n") > 0)
     classes = filled.groupBy("print").agg(F.min("doc").alias("doc"))

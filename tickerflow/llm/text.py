@@ -14,6 +14,27 @@ BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
 
 
+class WordMemory(dict):
+    """What ``value_of`` makes of each word.
+
+    A Python worker remembers a bounded number of words of bounded length, so that texts without blanks,
+    which are one long word each, can't fill its memory. Others are worked out each time.
+    """
+
+    most, longest = 500_000, 64
+
+    def __missing__(self, word):
+        value = self.value_of(word)
+        if len(self) < self.most and len(word) <= self.longest:
+            self[word] = value
+        return value
+
+
+def id_type(docs: DataFrame, key: str) -> str:
+    """The type in which operators carry document ids: text stays text, numbers become bigint."""
+    return "string" if docs.select(key).dtypes[0][1] == "string" else "bigint"
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else.
 

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.text import WordMemory, id_type
+
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
-# Words whose counts a Python worker remembers; later new words are solved each time.
-REMEMBERED = 500_000
 
 
 def ranked_vocabulary(model: bytes) -> list[tuple[str, float]]:
@@ -37,7 +37,7 @@ def ranked_vocabulary(model: bytes) -> list[tuple[str, float]]:
     return [(p, -math.log(n)) for n, p in enumerate([*longer, *letters], 2)]
 
 
-class WordCounts(dict):
+class WordCounts(WordMemory):
     """Number of tokens of a word written with its leading blank mark."""
 
     def __init__(self, vocabulary: Sequence[tuple[str, float]]):
@@ -77,11 +77,8 @@ class WordCounts(dict):
         close(n)
         return count[n]
 
-    def __missing__(self, word: str) -> int:
-        n = self.solve(BLANK + word)
-        if len(self) < REMEMBERED:
-            self[word] = n
-        return n
+    def value_of(self, word: str) -> int:
+        return self.solve(BLANK + word)
 
 
 def count_text(text: str, words: WordCounts) -> int:
@@ -92,7 +89,8 @@ def count_text(text: str, words: WordCounts) -> int:
 
 
 def count_tokens(docs: DataFrame, key: str, text: str, vocabulary: Sequence[tuple[str, float]]) -> DataFrame:
-    """Per row: key and ``n_tokens`` of the whole text, 0 for null or empty texts.
+    """Per row: key and ``n_tokens`` of the whole text, 0 for null or empty texts. An empty table
+    gives an empty result.
 
     Rows are counted where they are read: no shuffle, and repeated rows give equal counts.
     """
@@ -104,5 +102,6 @@ def count_tokens(docs: DataFrame, key: str, text: str, vocabulary: Sequence[tupl
             totals = [count_text(value.as_py() or "", words) for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64())], ["key", "n_tokens"])
 
-    rows = docs.select(F.col(key).cast("bigint"), F.col(text))
-    return rows.mapInArrow(count, "key bigint, n_tokens bigint").withColumnRenamed("key", key)
+    ids = id_type(docs, key)
+    rows = docs.select(F.col(key).cast(ids), F.col(text))
+    return rows.mapInArrow(count, f"key {ids}, n_tokens bigint").withColumnRenamed("key", key)
