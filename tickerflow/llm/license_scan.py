@@ -101,9 +101,9 @@ def notice_places(line: bytes, notices: list[tuple]) -> list[tuple[str, int, int
 def scan_licenses(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per row: key, n_words, ``phrases`` and ``notices`` (spans in words) and ``score``.
 
-    ``score`` is the similarity of the best span, 0 without one. A null text has no words;
-    an empty table gives an empty result.
+    ``score`` is the similarity of the best span, 0 without one. A null text has no words.
     Every row is scanned on its own, so nothing is shuffled and repeated rows give equal results.
+    An empty table gives an empty result.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
