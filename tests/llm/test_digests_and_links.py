@@ -8,9 +8,10 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tickerflow.llm import fill_in_middle, merkle, queries, sharding, similarity_join
+from tickerflow.llm import fill_in_middle, linking, merkle, near_dedup, queries, sharding, similarity_join
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -133,6 +134,44 @@ def test_similar_documents_equal_all_pairs(spark, docs, texts, no_docs):
     assert similarity_join.join_similar(no_docs, "doc_id", "text").count() == 0
 
 
+def test_copies_that_stay_apart_are_not_paired(spark, monkeypatch):
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(3000)]
+    base = [rng.choice(words) for _ in range(300)]
+    # Made-up copies of one text: half of them with a few too many changed words for a link.
+    made = {}
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(300), rng.randint(0, 3) if i % 2 else rng.randint(20, 24)):
+            copy[at] = rng.choice(words)
+        made[i] = " ".join(copy)
+    compared = []
+
+    def counted(pairs, sets, percent, linked=linking.linked):
+        compared.append(pairs.count())
+        return linked(pairs, sets, percent)
+
+    monkeypatch.setattr(linking, "linked", counted)
+    table = spark.createDataFrame(list(made.items()), "doc_id bigint, text string")
+    got = near_dedup.group_near_duplicates(table, "doc_id", "text", size=2).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == components_by_hand(made, 2, 80)
+    assert len({r["component_id"] for r in got}) > 150
+    assert sum(compared) < 5 * len(made)
+
+
+@pytest.mark.parametrize("as_text", [False, True])
+def test_links_are_found_apart_from_the_hub(spark, as_text):
+    name = str if as_text else int
+    # Made-up sets: 1, 2 and 203 are alike, the others like none. 4 meets most and is the hub.
+    sets = {i: range(1000 * i, 1000 * i + 9) for i in range(203)} | {1: range(50, 150), 2: range(52, 150), 203: range(52, 151)}
+    kind = "string" if as_text else "bigint"
+    packed = spark.createDataFrame([(name(i), bytearray(np.array(s, np.uint64).tobytes())) for i, s in sets.items()], f"doc {kind}, set binary")
+    keyed = [(7, name(i)) for i in sets] + [(8, name(0)), (8, name(4))]
+    members = linking.meetings(spark.createDataFrame(keyed, f"key bigint, doc {kind}"))
+    got = {r["doc"]: r["component"] for r in linking.connect(members, packed, 80).collect()}
+    assert {i: c for i, c in got.items() if i != c} == {name(2): name(1), name(203): name(1)}
+
+
 def test_registered_jobs_on_odd_tables(spark, odd_dir):
     texts = {r["doc_id"]: r["text"] for r in queries.documents(spark, odd_dir).collect()}
     got = queries.middle_digests(spark, odd_dir).collect()

@@ -1,11 +1,9 @@
 """Linking documents that meet under shared keys, by the similarity of their sets of word n-grams.
 
-Each set is also a point: its n-grams are hashed into groups and counted. Two sets can't share more n-grams
-than the sum, over all groups, of the smaller count. Points lie in boxes of nearby points, and two boxes whose
-upper corners can't reach the overlap are never opened. What remains is compared on the full sets.
-
-Large clusters are never expanded into pairs. Each document is first compared with the best connected one
-under each of its keys, and only documents still apart afterwards go through the boxes.
+Clusters are never expanded into pairs. Each document is first compared with the best connected one under
+each of its keys, the hub. Documents that met the same hub and are still apart are then compared box by box:
+a box lists, for every n-gram, which of its documents hold it, so that one matrix product gives the exact
+overlaps of two boxes. Of those only links between components are kept, one for each two components.
 """
 
 from __future__ import annotations
@@ -19,15 +17,11 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.text import id_type, stored
 
-# Groups of the count vectors. More groups make the bound on the overlap tighter.
-COUNT_GROUPS = 128
-# Points in a box.
+# Documents in a box, one bit each, and n-grams in it; a document with more has a box of its own.
 BOX = 64
-
-
-def count_vector(elements: np.ndarray) -> bytes:
-    """The number of elements in each group, as packed 32-bit numbers."""
-    return np.bincount((elements % np.uint64(COUNT_GROUPS)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.int32).tobytes()
+BOX_ELEMENTS = 1_000_000
+# N-grams that are multiplied at once. Sums of so many ones are exact in 32-bit floats.
+MULTIPLIED_AT_ONCE = 1 << 16
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -76,71 +70,79 @@ def _overlap_needed(n, m, percent: int):
     return -(-percent * (n + m) // (100 + percent))
 
 
-def _boxes(points: DataFrame) -> DataFrame:
-    """Consecutive points of a key in boxes of at most ``BOX``, with their counts and upper corner."""
+def _boxes(placed: DataFrame) -> DataFrame:
+    """Consecutive documents of a hub in boxes, with their n-grams and a bit mask of the holders of each."""
 
-    def box(key: int, rows: list[tuple]) -> dict:
-        doc, component, n, counts = zip(*rows)
-        top = np.frombuffer(b"".join(counts), np.int32).reshape(-1, COUNT_GROUPS).max(0)
+    def box(hub, rows: list[tuple]) -> dict:
+        docs, components, sets = zip(*rows)
+        sizes = [len(s) for s in sets]
+        every, bit = np.concatenate(sets), np.repeat(np.uint64(1) << np.arange(len(sets), dtype=np.uint64), sizes)
+        order = np.argsort(every, kind="stable")
+        elements, starts = np.unique(every[order], return_index=True)
         return {
-            "key": key, "box": doc[0], "docs": doc, "components": component, "sizes": n, "counts": b"".join(counts), "top": top.tobytes(),
-            "only": component[0] if len(set(component)) == 1 else None,
+            "hub": hub, "box": docs[0], "components": components, "sizes": sizes, "elements": elements.tobytes(),
+            "holders": np.bitwise_or.reduceat(bit[order], starts).tobytes(), "only": components[0] if len(set(components)) == 1 else None,
         }
 
-    ids = id_type(points, "doc")
+    ids = id_type(placed, "doc")
     one = pa.string() if ids == "string" else pa.int64()
-    many = pa.list_(one)
-    schema = pa.schema({"key": pa.int64(), "box": one, "docs": many, "components": many, "sizes": pa.list_(pa.int64()), "counts": pa.binary(), "top": pa.binary(), "only": one})
+    schema = pa.schema({"hub": one, "box": one, "components": pa.list_(one), "sizes": pa.list_(pa.int64()), "elements": pa.binary(), "holders": pa.binary(), "only": one})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, rows = None, []
+        hub, rows, held = None, [], 0
         for batch in batches:
-            out = []
-            for at, *row in zip(*[c.to_pylist() for c in batch.columns]):
-                if rows and (at != key or len(rows) == BOX):
-                    out.append(box(key, rows))
-                    rows = []
-                key = at
-                rows.append(row)
-            if out:
-                yield pa.RecordBatch.from_pylist(out, schema)
+            for at, component, doc, packed in zip(*[c.to_pylist() for c in batch.columns]):
+                elements = np.frombuffer(packed, np.uint64)
+                if rows and (at != hub or len(rows) == BOX or held + len(elements) > BOX_ELEMENTS):
+                    yield pa.RecordBatch.from_pylist([box(hub, rows)], schema)
+                    rows, held = [], 0
+                hub = at
+                rows.append((doc, component, elements))
+                held += len(elements)
         if rows:
-            yield pa.RecordBatch.from_pylist([box(key, rows)], schema)
+            yield pa.RecordBatch.from_pylist([box(hub, rows)], schema)
 
-    laid_out = points.select("key", "doc", "component", "n", "counts").repartitionByRange("key", "component", "n", "doc")
-    return laid_out.sortWithinPartitions("key", "component", "n", "doc").mapInArrow(
-        pack, f"key bigint, box {ids}, docs array<{ids}>, components array<{ids}>, sizes array<bigint>, counts binary, top binary, only {ids}",
+    laid_out = placed.select("hub", "component", "doc", "set").repartitionByRange("hub", "component", "doc")
+    return laid_out.sortWithinPartitions("hub", "component", "doc").mapInArrow(
+        pack, f"hub {ids}, box {ids}, components array<{ids}>, sizes array<bigint>, elements binary, holders binary, only {ids}",
     )
 
 
-def _close_points(boxes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of points in different components whose counts allow a link."""
+def _overlaps(x_elements: np.ndarray, x_holders: np.ndarray, y_elements: np.ndarray, y_holders: np.ndarray) -> np.ndarray:
+    """How many elements each document of one box has in common with each of another."""
+    at = np.minimum(np.searchsorted(x_elements, y_elements), len(x_elements) - 1)
+    shared = x_elements[at] == y_elements
+    sides = x_holders[at[shared]], y_holders[shared]
+    common = np.zeros((BOX, BOX), np.int64)
+    for start in range(0, len(sides[0]), MULTIPLIED_AT_ONCE):
+        x, y = (np.unpackbits(s[start : start + MULTIPLIED_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.float32) for s in sides)
+        common += (x.T @ y).astype(np.int64)
+    return common
+
+
+def _links_between(boxes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of components that a link between two documents of one hub joins."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for x_docs, x_parts, x_sizes, x_counts, x_top, y_docs, y_parts, y_sizes, y_counts, y_top in zip(*batch.columns):
-                x_n, y_n = (np.array(s.as_py()) for s in (x_sizes, y_sizes))
-                if np.minimum(np.frombuffer(x_top.as_py(), np.int32), np.frombuffer(y_top.as_py(), np.int32)).sum() < _overlap_needed(x_n.min(), y_n.min(), percent):
-                    continue
-                x, y = (np.frombuffer(c.as_py(), np.int32).reshape(-1, COUNT_GROUPS) for c in (x_counts, y_counts))
-                apart = np.array(x_parts.as_py())[:, None] != np.array(y_parts.as_py())
-                a, b = np.nonzero(apart)
-                near = np.minimum(x[a], y[b]).sum(1) >= _overlap_needed(x_n[a], y_n[b], percent)
-                found.append(np.stack([np.array(x_docs.as_py())[a[near]], np.array(y_docs.as_py())[b[near]]]))
-            pairs = np.concatenate(found, 1) if found else np.empty((2, 0))
-            yield pa.RecordBatch.from_arrays([pa.array(side, one) for side in pairs], ["a", "b"])
+            found = set()
+            for x_parts, x_sizes, x_elements, x_holders, y_parts, y_sizes, y_elements, y_holders in zip(*batch.columns):
+                x, y = x_parts.as_py(), y_parts.as_py()
+                common = _overlaps(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x_elements, x_holders, y_elements, y_holders)))[: len(x), : len(y)]
+                together = np.array(x_sizes.as_py())[:, None] + np.array(y_sizes.as_py())
+                for i, j in np.argwhere(100 * common >= percent * (together - common)).tolist():
+                    if x[i] != y[j]:
+                        found.add((min(x[i], y[j]), max(x[i], y[j])))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in found], one) for side in (0, 1)], ["a", "b"])
 
     ids = id_type(boxes, "box")
     one = pa.string() if ids == "string" else pa.int64()
-    parts = ("docs", "components", "sizes", "counts", "top")
     x, y = boxes.alias("x"), boxes.alias("y")
     open_boxes = F.col("x.only").isNull() | F.col("y.only").isNull() | (F.col("x.only") != F.col("y.only"))
-    # A box meets itself too; within it, each pair comes up twice and is made distinct below.
-    meeting = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.box") <= F.col("y.box")) & open_boxes)
-    columns = [F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in "xy" for part in parts]
-    pairs = meeting.select(*columns).mapInArrow(compare, f"a {ids}, b {ids}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # A box meets itself too, for the links inside it.
+    meeting = x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.box") <= F.col("y.box")) & open_boxes)
+    columns = [F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in "xy" for part in ("components", "sizes", "elements", "holders")]
+    return meeting.select(*columns).mapInArrow(compare, f"a {ids}, b {ids}").distinct()
 
 
 def meetings(keyed: DataFrame) -> DataFrame:
@@ -149,21 +151,22 @@ def meetings(keyed: DataFrame) -> DataFrame:
     return stored(keyed.join(shared, "key"), "meetings")
 
 
-def connect(members: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(doc, component): the smallest document reachable from each one that has a link.
 
-    ``members`` come from ``meetings``; ``points`` has each document's set size ``n`` and count vector ``counts``,
-    ``sets`` its full ``set``. Of documents that share a key, every link counts, whether direct or not.
+    ``members`` come from ``meetings``; ``sets`` has the full ``set`` of each document. Of documents that share
+    a key, every link counts, whether direct or not.
     """
     # The document that meets most others is the hub of all its keys.
     reach = members.groupBy("doc").agg(F.sum("meeting").alias("reach"))
     hubs = members.join(reach, "doc").groupBy("key").agg(F.max_by("doc", F.struct("reach", "doc")).alias("hub"))
-    pairs = members.join(hubs, "key").where(F.col("doc") != F.col("hub"))
-    links = stored(linked(pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), sets, percent), "links")
+    met = stored(members.join(hubs, "key").where(F.col("doc") != F.col("hub")).select("hub", "doc").distinct(), "met")
+    links = stored(linked(met.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), sets, percent), "links")
     near = components(links)
 
-    placed = members.join(near, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") < F.col("high"))
-    left = placed.join(apart.select("key"), "key").join(points.select("doc", "n", "counts"), "doc")
-    more = stored(linked(_close_points(stored(_boxes(left), "boxes"), percent), sets, percent), "links")
+    # Documents that share a key have met the same hub.
+    placed = met.join(near, "doc", "left").select("hub", "doc", F.coalesce("component", "doc").alias("component"))
+    apart = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") < F.col("high"))
+    left = placed.join(apart.select("hub"), "hub").join(sets, "doc")
+    more = stored(_links_between(stored(_boxes(left), "boxes"), percent), "links")
     return near if more.isEmpty() else components(links.union(more))

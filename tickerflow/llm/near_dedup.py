@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.linking import connect, count_vector, meetings
+from tickerflow.llm.linking import connect, meetings
 from tickerflow.llm.text import WordMemory, id_type, stored
 
 # 32 bands of 5 slots: two documents with a similarity of 0.8 miss each other with probability
@@ -85,22 +85,21 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 def sketched(docs: DataFrame, size: int) -> DataFrame:
-    """(doc, n, print, bands, counts) of every document; ``print`` identifies its shingle set."""
+    """(doc, n, print, bands) of every document; ``print`` identifies its shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, prints, bands, counts = [], [], [], []
+            sizes, prints, bands = [], [], []
             for value in batch.column(1):
                 elements = shingles(value.as_py() or b"", size, hashes)
                 sizes.append(len(elements))
                 prints.append(blake2b(elements.tobytes(), digest_size=16).digest())
                 bands.append(band_keys(signature(elements)) if len(elements) else None)
-                counts.append(count_vector(elements))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(counts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "bands", "counts"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "bands"])
 
-    return docs.mapInArrow(sketch, f"doc {id_type(docs, 'doc')}, n bigint, print binary, bands array<bigint>, counts binary")
+    return docs.mapInArrow(sketch, f"doc {id_type(docs, 'doc')}, n bigint, print binary, bands array<bigint>")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -130,7 +129,7 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5, p
     leaders = filled.join(classes, ["print", "doc"], "left_semi").dropDuplicates(["doc"])
     members = meetings(leaders.select("doc", F.explode("bands").alias("key")))
     sets = stored(shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), size).dropDuplicates(["doc"]), "sets")
-    united = connect(members, leaders, sets, percent)
+    united = connect(members, sets, percent)
 
     # Read from files, so that adaptive execution can split the copies of one text over several tasks.
     groups = stored(classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component")), "groups")

@@ -1,12 +1,10 @@
-"""Documents linked by the Jaccard similarity of their word n-grams, by a tree over count vectors.
+"""Documents linked by the Jaccard similarity of their word n-grams, without missing a link.
 
-Each document's n-grams are hashed into groups, and the number in each group makes it a point of the
-tree in ``linking``, which rules pairs out by summed minima of their counts and compares the rest in full.
-
-Points only meet if they can be linked at all. A link allows few n-grams of difference, so with more
-groups than that, some group must be the same in both documents: its contents are the key under which
-they meet. Small groups would bring strangers together; as many groups are added as small ones are left
-out, which keeps the promise.
+Documents only meet if they can be linked at all. Each one's n-grams are hashed into groups. A link allows
+few n-grams of difference, so with more groups than that, some group must be the same in both documents:
+its contents are the key under which they meet, and ``linking`` compares their full sets. Small groups
+would bring strangers together; as many groups are added as small ones are left out, which keeps the
+promise.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.linking import connect, count_vector, meetings
+from tickerflow.llm.linking import connect, meetings
 from tickerflow.llm.near_dedup import WordHashes, mixed, shingle_sets, shingles
 from tickerflow.llm.text import id_type, stored
 
@@ -56,22 +54,21 @@ def group_keys(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc, n, print, counts, keys) of every document; ``print`` identifies its set."""
+    """(doc, n, print, keys) of every document; ``print`` identifies its set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, prints, counts, keys = [], [], [], []
+            sizes, prints, keys = [], [], []
             for value in batch.column(1):
                 elements = shingles(value.as_py() or b"", size, hashes)
                 sizes.append(len(elements))
                 prints.append(int(mixed(elements).sum(dtype=np.uint64)).to_bytes(8, "little") + int(mixed(~elements).sum(dtype=np.uint64)).to_bytes(8, "little"))
-                counts.append(count_vector(elements))
                 keys.append(group_keys(elements, percent) if len(elements) else None)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(counts, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "counts", "keys"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "print", "keys"])
 
-    return docs.mapInArrow(sketch, f"doc {id_type(docs, 'doc')}, n bigint, print binary, counts binary, keys array<bigint>")
+    return docs.mapInArrow(sketch, f"doc {id_type(docs, 'doc')}, n bigint, print binary, keys array<bigint>")
 
 
 def join_similar(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80) -> DataFrame:
@@ -83,14 +80,14 @@ def join_similar(docs: DataFrame, key: str, text: str, size: int = 5, percent: i
     empty table gives an empty result.
     """
     texts = docs.select(F.col(key).cast(id_type(docs, key)).alias("doc"), F.col(text).cast("binary").alias("text"))
-    sketches = stored(_sketched(texts, size, percent), "counts")
+    sketches = stored(_sketched(texts, size, percent), "sketches")
     filled = sketches.where(F.col("n") > 0)
     classes = filled.groupBy("print").agg(F.min("doc").alias("doc"))
     points = filled.join(classes, ["print", "doc"], "left_semi").dropDuplicates(["doc"])
     keyed = points.select("doc", F.explode("keys").alias("key"))
     members = meetings(keyed)
     sets = stored(shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), size).dropDuplicates(["doc"]), "sets")
-    united = connect(members, points, sets, percent)
+    united = connect(members, sets, percent)
 
     # Read from files, so that adaptive execution can split the copies of one text over several tasks.
     groups = stored(classes.join(united, "doc", "left").select("print", F.coalesce("component", "doc").alias("component_id")), "groups")
